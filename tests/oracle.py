@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -14,7 +15,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        # Loaded as tables: filters on NaN pushed into a Parquet scan can skip rows.
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
@@ -57,7 +59,7 @@ def close(a, b, rel=1e-9, abs_=1e-6) -> bool:
         return bool(a) == bool(b)
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 

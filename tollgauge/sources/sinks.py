@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> DataFrame:
     """Write a headed CSV; ``single_file`` for results bounded by construction."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    # Text is written and read back exactly, blanks at either end included.
+    opts = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode(mode).options(**opts).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**opts).csv(path)
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> DataFrame:
