@@ -114,10 +114,10 @@ def trip_class_monthly(spark: SparkSession, data_dir: str, cfg: AuditConfig = DE
 ZONE_TRIPS_SQL = """
 SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
-       CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
-       CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
-       CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
-       CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+       CASE WHEN (CAST(trip_distance AS VARCHAR) = 'nan') THEN NULL ELSE trip_distance END AS trip_distance,
+       CASE WHEN (CAST(fare_amount AS VARCHAR) = 'nan') THEN NULL ELSE fare_amount END AS fare_amount,
+       CASE WHEN (CAST(tip_amount AS VARCHAR) = 'nan') THEN NULL ELSE tip_amount END AS tip_amount,
+       CASE WHEN (CAST(congestion_surcharge AS VARCHAR) = 'nan') THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
        VendorID AS vendor_id, source_month
 FROM yellow_trips
 WHERE source_month LIKE '2025%'
@@ -140,13 +140,13 @@ FROM a
 MISSING_SURCHARGE_TRIPS_SQL = """
 SELECT tpep_pickup_datetime AS pickup_datetime, PULocationID AS pickup_location_id,
        DOLocationID AS dropoff_location_id,
-       CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
-       CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+       CASE WHEN (CAST(fare_amount AS VARCHAR) = 'nan') THEN NULL ELSE fare_amount END AS fare_amount,
+       CASE WHEN (CAST(congestion_surcharge AS VARCHAR) = 'nan') THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
        VendorID AS vendor_id, source_month
 FROM yellow_trips
 WHERE source_month LIKE '2025%'
   AND (PULocationID IN (SELECT location_id FROM toll_area) OR DOLocationID IN (SELECT location_id FROM toll_area))
-  AND (congestion_surcharge = 0 OR congestion_surcharge IS NULL OR isnan(congestion_surcharge))
+  AND (congestion_surcharge = 0 OR congestion_surcharge IS NULL OR (CAST(congestion_surcharge AS VARCHAR) = 'nan'))
 """
 
 TOP_LEAKAGE_PICKUPS_SQL = """
@@ -154,7 +154,7 @@ WITH m AS (
   SELECT PULocationID AS location_id, count(*) AS missing_count FROM yellow_trips
   WHERE source_month LIKE '2025%'
     AND (PULocationID IN (SELECT location_id FROM toll_area) OR DOLocationID IN (SELECT location_id FROM toll_area))
-    AND (congestion_surcharge = 0 OR congestion_surcharge IS NULL OR isnan(congestion_surcharge))
+    AND (congestion_surcharge = 0 OR congestion_surcharge IS NULL OR (CAST(congestion_surcharge AS VARCHAR) = 'nan'))
     AND PULocationID IS NOT NULL
   GROUP BY PULocationID
 ), r AS (
@@ -175,7 +175,7 @@ WITH t AS (
 )
 SELECT tpep_pickup_datetime AS pickup_datetime, PULocationID AS pickup_location_id,
        DOLocationID AS dropoff_location_id,
-       CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+       CASE WHEN (CAST(congestion_surcharge AS VARCHAR) = 'nan') THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
        source_month,
        CASE WHEN coalesce(pu_in, false) AND coalesce(do_in, false) THEN 'internal'
             WHEN coalesce(do_in, false) THEN 'entering'

@@ -133,7 +133,7 @@ r AS (
   SELECT count(*) FILTER (WHERE precipitation_mm IS NOT NULL) AS n_pairs,
          corr(trip_count, precipitation_mm) AS c FROM d
 ),
-g AS (SELECT n_pairs, CASE WHEN isnan(c) THEN NULL ELSE c END AS correlation FROM r)
+g AS (SELECT n_pairs, CASE WHEN (CAST(c AS VARCHAR) = 'nan') THEN NULL ELSE c END AS correlation FROM r)
 SELECT CAST(n_pairs AS BIGINT) AS n_pairs, correlation,
        CASE WHEN correlation < -0.3 THEN 'ELASTIC' WHEN correlation < -0.1 THEN 'MODERATELY ELASTIC'
             WHEN correlation > 0.1 THEN 'INVERSE ELASTIC' ELSE 'INELASTIC' END AS elasticity_interpretation

@@ -95,7 +95,7 @@ def audit_one_month(
 
 AUDIT_ONE_MONTH_SQL = """
 WITH t AS (
-  SELECT CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS d, fare_amount AS fare,
+  SELECT CASE WHEN (CAST(trip_distance AS VARCHAR) = 'nan') THEN NULL ELSE trip_distance END AS d, fare_amount AS fare,
          CAST(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS DOUBLE) / 1e6 AS secs
   FROM yellow_trips WHERE source_month = '2025-01'
 ), f AS (

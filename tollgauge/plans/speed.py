@@ -72,7 +72,7 @@ def _valid_sql(where: str) -> str:
   SELECT * FROM (
     SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
            PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
-           CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+           CASE WHEN (CAST(trip_distance AS VARCHAR) = 'nan') THEN NULL ELSE trip_distance END AS trip_distance,
            (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 3600.0 AS hours,
            CAST(hour(tpep_pickup_datetime) AS INT) AS hour, CAST(isodow(tpep_pickup_datetime) - 1 AS INT) AS day_of_week
     FROM yellow_trips

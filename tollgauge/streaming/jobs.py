@@ -176,7 +176,7 @@ GROUP BY 1
 
 GHOST_RATE_STREAM_SQL = """
 WITH t AS (
-  SELECT *, CASE WHEN isnan(dist) THEN NULL ELSE dist END AS d,
+  SELECT *, CASE WHEN (CAST(dist AS VARCHAR) = 'nan') THEN NULL ELSE dist END AS d,
          CAST(epoch_us(dropoff) - epoch_us(pickup) AS DOUBLE) / 1e6 AS secs
   FROM (
     SELECT 'yellow' AS taxi_type, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
