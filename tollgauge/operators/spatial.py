@@ -19,13 +19,17 @@ The work is a spatial join written with DataFrame operations:
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tollgauge.functions.planar import relate_polygons
+from tollgauge.functions import planar
 from tollgauge.runtime import bounded_broadcast, ensure_checkpoint_dir
 
+# The exact predicate travels with the UDF, so executors need no installed package.
+cloudpickle.register_pickle_by_value(planar)
+
 
 def polygons(shapes: DataFrame) -> DataFrame:
     """One row per polygon of each parsed shape, with its bounding box."""
@@ -77,13 +81,9 @@ def candidate_pairs(polys: DataFrame, cells_per_box: float = 2.0) -> DataFrame:
 _RELATION = T.StructType([T.StructField("meets", T.BooleanType()), T.StructField("overlaps", T.BooleanType())])
 
 
-def _as_rings(value) -> list[list[tuple[float, float]]]:
-    return [[(float(p[0]), float(p[1])) for p in ring] for ring in value]
-
-
 @F.pandas_udf(_RELATION)
 def _relate(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    out = [relate_polygons(_as_rings(x), _as_rings(y)) for x, y in zip(a, b)]
+    out = [planar.relate_polygons(planar.as_rings(x), planar.as_rings(y)) for x, y in zip(a, b)]
     return pd.DataFrame(out, columns=["meets", "overlaps"])
 
 
@@ -131,28 +131,32 @@ def touch_edges(relations: DataFrame) -> DataFrame:
 def rings(all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_steps: int = 10_000) -> DataFrame:
     """Touching steps from the zone set to every id (NULL when unreachable).
 
-    Breadth-first search as repeated joins of the frontier with the edge list; each
-    round is checkpointed so the plan does not grow with the number of rounds.
+    Breadth-first search as repeated joins of the newest ring with the edge list.
+    The assigned rings are one small table, checkpointed each round so that the
+    plan does not grow with the number of rounds; a round that adds nothing ends it.
     """
     spark = all_ids.sparkSession
     ensure_checkpoint_dir(spark)
-    ids = all_ids.select("location_id").dropDuplicates()
-    edges = touch_edges(relations).checkpoint()
-    seen = ids.join(zone_set.select("location_id"), "location_id", "left_semi").withColumn("ring", F.lit(0))
-    seen = seen.checkpoint()
-    first = bordering(relations, zone_set).join(ids, "location_id", "left_semi").join(seen, "location_id", "left_anti")
-    frontier = first.withColumn("ring", F.lit(1)).checkpoint()
+    ids = all_ids.select("location_id").dropDuplicates().checkpoint()
+    edges = touch_edges(relations).join(ids, "location_id", "left_semi").checkpoint()
+    ring0 = ids.join(zone_set.select("location_id"), "location_id", "left_semi").withColumn("ring", F.lit(0))
+    ring1 = (
+        bordering(relations, zone_set).join(ids, "location_id", "left_semi")
+        .join(ring0, "location_id", "left_anti").withColumn("ring", F.lit(1))
+    )
+    seen = ring0.unionByName(ring1).checkpoint()
     step = 1
-    while step <= max_steps and not frontier.isEmpty():
-        seen = seen.unionByName(frontier).checkpoint()
-        step += 1
-        nxt = (
-            frontier.join(edges, "location_id")
+    while step < max_steps:
+        added = (
+            seen.filter(F.col("ring") == step)
+            .join(edges, "location_id")
             .select(F.col("other_id").alias("location_id"))
-            .dropDuplicates()
-            .join(ids, "location_id", "left_semi")
             .join(seen, "location_id", "left_anti")
-            .withColumn("ring", F.lit(step))
+            .dropDuplicates()
+            .withColumn("ring", F.lit(step + 1))
         )
-        frontier = nxt.checkpoint()
+        grown = seen.unionByName(added).checkpoint()
+        if grown.filter(F.col("ring") == step + 1).isEmpty():
+            break
+        seen, step = grown, step + 1
     return ids.join(seen, "location_id", "left").select("location_id", F.col("ring").cast("int").alias("ring"))

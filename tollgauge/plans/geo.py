@@ -12,7 +12,7 @@ from tollgauge.functions.columns import in_period, pct
 from tollgauge.operators import spatial
 from tollgauge.operators.tollarea import zone_ids
 from tollgauge.operators.zones import dropoff_counts
-from tollgauge.runtime import bounded_broadcast, run_folder
+from tollgauge.runtime import bounded_broadcast, ensure_checkpoint_dir, run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area, read_zone_shapes
 from tollgauge.sources.geometry import parse_zone_shapes
@@ -74,7 +74,9 @@ def bordering_zones(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAU
 
 def border_rings(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     shapes = _parsed_shapes(spark, data_dir)
-    relations = spatial.zone_relations(shapes)
+    # The exact pair test runs once; every round of the search reads its result.
+    ensure_checkpoint_dir(spark)
+    relations = spatial.zone_relations(shapes).checkpoint()
     all_ids = read_zone_shapes(spark, data_dir).select("location_id")
     return spatial.rings(all_ids, zone_ids(read_toll_area(spark, data_dir)), relations)
 
@@ -90,7 +92,12 @@ def dropoff_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAUL
         .agg(F.count_if(before).alias("n_before"), F.count_if(after).alias("n_after"))
     )
     toll = zone_ids(read_toll_area(spark, data_dir)).select(F.col("location_id").alias("zone_id"), F.lit("inside").alias("_c1"))
-    border = bordering_ids(spark, data_dir, cfg).select(F.col("location_id").alias("zone_id"), F.lit("bordering").alias("_c2"))
+    # The bordering set is at most one row per shaped zone; it is materialised once
+    # so that its size check and the join do not both rerun the adjacency test.
+    ensure_checkpoint_dir(spark)
+    border = bordering_ids(spark, data_dir, cfg).select(
+        F.col("location_id").alias("zone_id"), F.lit("bordering").alias("_c2")
+    ).checkpoint()
     out = counts.join(bounded_broadcast(toll, cfg.max_broadcast_rows), "zone_id", "left").join(
         bounded_broadcast(border, cfg.max_broadcast_rows), "zone_id", "left"
     )

@@ -48,11 +48,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or f"{shared_root(spark)}/tollgauge/_checkpoints")
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a dimension whose row count is checked first.
 
     Above ``max_rows`` the frame is returned unhinted so that the planner falls back
     to a shuffled join instead of shipping an unbounded table to every executor.
+    The check runs once per distinct plan (``semanticHash``) and session.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash())
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
