@@ -159,3 +159,20 @@ WITH m AS (
 SELECT month, strftime(make_date(2000, month, 1), '%B') AS month_name, p AS precipitation_mm
 FROM m ORDER BY p DESC, month LIMIT 1
 """
+
+RAIN_ELASTICITY_REPORT_SQL = f"""
+WITH d AS ({DAILY_TRIPS_WEATHER_SQL}),
+e AS ({RAIN_ELASTICITY_SQL}),
+s AS (
+  SELECT count(*) FILTER (WHERE precipitation_mm < 1) AS nd, coalesce(avg(trip_count) FILTER (WHERE precipitation_mm < 1), 0) AS ad,
+         count(*) FILTER (WHERE precipitation_mm >= 1) AS nr, coalesce(avg(trip_count) FILTER (WHERE precipitation_mm >= 1), 0) AS ar
+  FROM d
+),
+w AS ({WETTEST_MONTH_SQL})
+SELECT e.correlation, e.elasticity_interpretation, CAST(ad AS DOUBLE) AS avg_trips_dry_days,
+       CAST(ar AS DOUBLE) AS avg_trips_rainy_days,
+       CASE WHEN ad = 0 THEN 0.0 ELSE 100.0 * (ar - ad) / ad END AS pct_change_rainy,
+       CAST(nd AS BIGINT) AS num_dry_days, CAST(nr AS BIGINT) AS num_rainy_days,
+       w.month_name AS wettest_month, w.precipitation_mm AS wettest_month_precipitation_mm
+FROM e CROSS JOIN s LEFT JOIN w ON true
+"""

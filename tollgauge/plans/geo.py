@@ -108,3 +108,11 @@ def dropoff_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAUL
         "n_after",
         pct(F.col("n_after") - F.col("n_before"), F.col("n_before")).alias("pct_change"),
     )
+
+
+ZONE_METRIC_GEOMETRY_SQL = """
+SELECT s.feature_id, s.location_id, s.geometry, CAST(c.n AS BIGINT) AS dropoff_count
+FROM zone_shapes s
+LEFT JOIN (SELECT DOLocationID AS id, count(*) AS n FROM yellow_trips
+           WHERE source_month LIKE '2025%' AND DOLocationID IS NOT NULL GROUP BY 1) c ON c.id = s.location_id
+"""

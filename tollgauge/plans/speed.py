@@ -135,3 +135,8 @@ SELECT band, bf AS mph_before, af AS mph_after, af - bf AS delta_mph,
        CASE WHEN bf = 0 THEN NULL ELSE 100.0 * (af - bf) / bf END AS pct_change
 FROM l
 """
+
+VELOCITY_HEATMAP_REPORT_SQL = f"""
+SELECT hour, day_of_week, dayname(DATE '2024-01-01' + day_of_week) AS day_name, speed_mph
+FROM ({VELOCITY_GRID_SQL})
+"""

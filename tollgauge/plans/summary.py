@@ -36,3 +36,21 @@ def audit_summary_report(
 ) -> DataFrame:
     out_dir = out_dir or run_folder(spark, "audit_summary_report")
     return sinks.write_json(audit_summary(spark, data_dir, cfg), f"{out_dir}/audit_summary")
+
+
+def _audit_summary_sql() -> str:
+    from tollgauge.plans.compliance import LEAKAGE_SUMMARY_SQL, TOP_LEAKAGE_PICKUPS_SQL
+    from tollgauge.plans.demand import RAIN_ELASTICITY_SQL, WETTEST_MONTH_SQL
+    from tollgauge.plans.fleet import SURCHARGE_REVENUE_SQL
+
+    return f"""
+WITH l AS ({LEAKAGE_SUMMARY_SQL}), t AS ({TOP_LEAKAGE_PICKUPS_SQL}), e AS ({RAIN_ELASTICITY_SQL}),
+w AS ({WETTEST_MONTH_SQL}), r AS ({SURCHARGE_REVENUE_SQL})
+SELECT l.compliance_rate, (SELECT zone FROM t WHERE rank = 1) AS top_leakage_zone,
+       e.correlation AS rain_correlation, e.elasticity_interpretation AS rain_label,
+       (SELECT month_name FROM w) AS wettest_month, r.total_surcharge_revenue
+FROM l, e, r
+"""
+
+
+AUDIT_SUMMARY_REPORT_SQL = _audit_summary_sql()

@@ -73,3 +73,10 @@ SELECT CAST(n_months AS BIGINT) AS n_months, correlation,
        CASE WHEN correlation < -0.3 THEN 'NEGATIVE' WHEN correlation > 0.3 THEN 'POSITIVE' ELSE 'WEAK' END AS label
 FROM r
 """
+
+TIP_CROWDING_REPORT_SQL = f"""
+WITH m AS ({MONTHLY_TIPS_SQL})
+SELECT m.*, (SELECT CASE WHEN CAST(corr(avg_tip_pct, avg_surcharge) AS VARCHAR) = 'nan' THEN NULL
+                         ELSE corr(avg_tip_pct, avg_surcharge) END FROM m) AS correlation
+FROM m
+"""
