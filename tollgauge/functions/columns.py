@@ -111,6 +111,11 @@ def day_name(day_of_week: str | Column) -> Column:
     return F.date_format(F.date_add(monday, col(day_of_week)), "EEEE")
 
 
+def year_month(ts: str | Column) -> Column:
+    """'YYYY-MM' of a ``timestamp_ntz`` from its own fields, with no time-zone step."""
+    return F.format_string("%04d-%02d", F.year(col(ts)), F.month(col(ts)))
+
+
 def in_period(ts: str | Column, start, end) -> Column:
     """start <= ts < end for ``timestamp_ntz`` ts and dates start, end."""
     t = col(ts)

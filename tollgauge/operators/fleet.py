@@ -121,7 +121,7 @@ def month_coverage(
         F.explode(
             F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
         ).alias("_m"),
-    ).select("taxi_type", F.date_format("_m", "yyyy-MM").alias("source_month"))
+    ).select("taxi_type", C.year_month("_m").alias("source_month"))
     counts = (
         trips.filter(F.col("source_month").between(first_month, last_month))
         .groupBy("taxi_type", "source_month")
@@ -150,7 +150,7 @@ def impute_missing_month(trips: DataFrame, target_month: str = "2025-12", cfg: A
     missing = fleets_frame(trips.sparkSession, fleets).join(done, "taxi_type", "left_anti")
     src = relevant.filter(
         F.col("source_month").isin(one_back, two_back)
-        & (F.date_format("pickup_datetime", "yyyy-MM") == F.col("source_month"))
+        & (C.year_month("pickup_datetime") == F.col("source_month"))
     )
     is1 = F.col("source_month") == one_back
     is2 = F.col("source_month") == two_back

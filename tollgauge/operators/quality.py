@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
+from tollgauge.functions.columns import year_month
 from tollgauge.runtime import bounded_broadcast
 from tollgauge.sources.trips import TIME_PREFIX
 
@@ -37,7 +38,7 @@ def quality_counts(raw: DataFrame, fleet: str, known_ids: DataFrame, cfg: AuditC
     kd = ids.select(F.col("location_id").alias("_kd"), F.lit(True).alias("_do_known"))
     secs = (do - pu).cast("decimal(20,6)")
     per_row = {
-        "n_stray": F.date_format(pu, "yyyy-MM") != F.col("source_month"),
+        "n_stray": year_month(pu) != F.col("source_month"),
         "n_bad_duration": (secs <= 0) | (secs >= F.lit(cfg.max_trip_hours * 3600)),
         "n_negative_fare": F.col("fare_amount") < 0,
         "n_missing_surcharge": F.col("congestion_surcharge").isNull(),

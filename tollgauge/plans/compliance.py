@@ -74,17 +74,17 @@ def classify_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAUL
 def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compliance of trips entering the toll area once the toll is in force.
 
-    The start date is the toll area's ``effective_from`` (its earliest value).
+    The start is the toll area's earliest ``effective_from``.  That one value is read
+    first so that the pickup-time bound becomes a literal the Parquet scan can use to
+    skip row groups.
     """
     toll = read_toll_area(spark, data_dir)
-    start = toll.agg(F.min("effective_from").cast("timestamp_ntz").alias("_toll_start"))
+    start = toll.agg(F.min("effective_from")).first()[0]
     trips = read_trips(spark, data_dir, "yellow", cfg.year)
+    if start is not None:
+        trips = trips.filter(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
     flagged = tollarea.classify(tollarea.with_toll_flags(trips, toll, cfg))
-    entering = (
-        flagged.filter(F.col("trip_class") == "entering")
-        .crossJoin(F.broadcast(start))
-        .filter(F.col("pickup_datetime") >= F.col("_toll_start"))
-    )
+    entering = flagged.filter(F.col("trip_class") == "entering")
     return comp.entering_record(entering, read_zone_lookup(spark, data_dir), cfg)
 
 
