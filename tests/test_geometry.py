@@ -2,10 +2,8 @@ import json
 from collections import deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from tollgauge.functions.planar import relate_polygons
-from tollgauge.operators import spatial
 from tollgauge.plans import geo
 from tollgauge.sources.dimensions import read_toll_area, read_zone_shapes
 

@@ -10,9 +10,8 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck, spark_rows
+from tests.oracle import duck, spark_rows
 from tollgauge.plans import compliance, demand, fleet, geo, speed, summary, tips, weather, zones
 
 

@@ -4,7 +4,6 @@ bands, quantiles, and the comparison of the first quarters before and after the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.functions.columns import day_name
