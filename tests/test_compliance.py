@@ -62,3 +62,19 @@ def test_small_rows_follow_the_rules(spark):
     assert s.compliance_rate == pytest.approx(20.0) and s.leakage_rate == pytest.approx(80.0)
     top = comp.top_pickups(comp.missing_surcharge(zt), lookup, 3).orderBy("rank").collect()
     assert [(t.location_id, t.zone, t.missing_count) for t in top] == [(1, "One", 1), (4, "Unknown", 1)]
+
+
+def test_pickup_window_drops_stray_pickups(spark, sf001):
+    import dataclasses
+    import datetime as dt
+    from tollgauge.config import DEFAULT_CONFIG
+    cfg = dataclasses.replace(DEFAULT_CONFIG, pickup_start=dt.date(2025, 3, 1), pickup_end=dt.date(2025, 9, 1))
+    got = plan.leakage_summary(spark, sf001, cfg).collect()[0]
+    want = duck(sf001, """
+        SELECT count(*) AS n FROM yellow_trips
+        WHERE source_month LIKE '2025%' AND tpep_pickup_datetime >= TIMESTAMP '2025-03-01'
+          AND tpep_pickup_datetime < TIMESTAMP '2025-09-01'
+          AND (PULocationID IN (SELECT location_id FROM toll_area) OR DOLocationID IN (SELECT location_id FROM toll_area))
+    """)
+    assert got.total_congestion_trips == int(want.n[0])
+    assert got.total_congestion_trips < plan.leakage_summary(spark, sf001).collect()[0].total_congestion_trips

@@ -14,6 +14,10 @@ from dataclasses import dataclass
 class AuditConfig:
     # Year of the monthly trip files the analyses read (matched on source_month).
     year: str = "2025"
+    # Optional pickup-time window [start, end) applied on top of the file year, for
+    # analyses that should drop stray pickups instead of keeping them with their file.
+    pickup_start: dt.date | None = None
+    pickup_end: dt.date | None = None
     # Ghost-trip rules: speed limit in mph, teleporter seconds and fare, stationary fare.
     max_speed_mph: float = 65.0
     teleport_seconds: int = 60

@@ -16,11 +16,11 @@ from tollgauge.operators import tollarea
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area, read_zone_lookup
-from tollgauge.sources.trips import read_all_trips, read_trips
+from tollgauge.sources.trips import read_all_trips, read_trips, yearly_trips
 
 
 def _yearly_zone_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig) -> DataFrame:
-    trips = read_trips(spark, data_dir, "yellow", cfg.year)
+    trips = yearly_trips(spark, data_dir, "yellow", cfg)
     flagged = tollarea.with_toll_flags(trips, read_toll_area(spark, data_dir), cfg)
     return tollarea.zone_trips(flagged)
 
@@ -63,7 +63,7 @@ def leakage_audit(
 
 def classify_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every yellow trip of the year with its class against the toll area."""
-    trips = read_trips(spark, data_dir, "yellow", cfg.year)
+    trips = yearly_trips(spark, data_dir, "yellow", cfg)
     flagged = tollarea.with_toll_flags(trips, read_toll_area(spark, data_dir), cfg)
     return tollarea.classify(flagged).select(
         "pickup_datetime", "pickup_location_id", "dropoff_location_id", "congestion_surcharge",
@@ -80,7 +80,7 @@ def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFA
     """
     toll = read_toll_area(spark, data_dir)
     start = toll.agg(F.min("effective_from")).first()[0]
-    trips = read_trips(spark, data_dir, "yellow", cfg.year)
+    trips = yearly_trips(spark, data_dir, "yellow", cfg)
     if start is not None:
         trips = trips.filter(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
     flagged = tollarea.classify(tollarea.with_toll_flags(trips, toll, cfg))

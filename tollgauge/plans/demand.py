@@ -11,15 +11,15 @@ from tollgauge.operators import demand as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_weather_daily
-from tollgauge.sources.trips import read_trips
+from tollgauge.sources.trips import yearly_trips
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    return ops.daily_trip_counts(read_trips(spark, data_dir, "yellow", cfg.year))
+    return ops.daily_trip_counts(yearly_trips(spark, data_dir, "yellow", cfg))
 
 
 def daily_trips_weather(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    counts = ops.daily_trip_counts(read_trips(spark, data_dir, "yellow", cfg.year))
+    counts = ops.daily_trip_counts(yearly_trips(spark, data_dir, "yellow", cfg))
     return ops.daily_trips_weather(counts, read_weather_daily(spark, data_dir), cfg)
 
 

@@ -9,23 +9,23 @@ from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.operators import fleet as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
-from tollgauge.sources.trips import read_all_trips, read_trips
+from tollgauge.sources.trips import read_all_trips, yearly_trips, yearly_all_trips
 
 
 def monthly_fleet_share(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Trips per pickup month of year for both fleets' files of the year, with shares."""
-    return ops.monthly_fleet_share(read_all_trips(spark, data_dir, cfg.year))
+    return ops.monthly_fleet_share(yearly_all_trips(spark, data_dir, cfg))
 
 
 def fleet_totals(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    return ops.fleet_totals(read_all_trips(spark, data_dir, cfg.year))
+    return ops.fleet_totals(yearly_all_trips(spark, data_dir, cfg))
 
 
 def fleet_share_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Save the monthly comparison as a headed CSV and the year/first-quarter totals as JSON."""
-    trips = read_all_trips(spark, data_dir, cfg.year)
+    trips = yearly_all_trips(spark, data_dir, cfg)
     out_dir = out_dir or run_folder(spark, "fleet_share_report")
     monthly = sinks.write_csv(ops.monthly_fleet_share(trips).orderBy("month"), f"{out_dir}/yellow_green_comparison")
     sinks.write_json(ops.fleet_totals(trips), f"{out_dir}/fleet_totals")
@@ -43,7 +43,7 @@ def impute_missing_month(
 
 
 def surcharge_revenue(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    return ops.surcharge_revenue(read_trips(spark, data_dir, "yellow", cfg.year))
+    return ops.surcharge_revenue(yearly_trips(spark, data_dir, "yellow", cfg))
 
 
 def surcharge_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tollgauge.runtime import bounded_broadcast, ensure_checkpoint_dir, run_fold
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area, read_zone_shapes
 from tollgauge.sources.geometry import parse_zone_shapes
-from tollgauge.sources.trips import read_trips
+from tollgauge.sources.trips import read_trips, yearly_trips
 
 
 def scan_zone_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def export_zone_geojson(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def zone_metric_geometry(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every outline with the year's yellow drop-off count of its zone (NULL when none)."""
-    counts = dropoff_counts(read_trips(spark, data_dir, "yellow", cfg.year))
+    counts = dropoff_counts(yearly_trips(spark, data_dir, "yellow", cfg))
     shapes = read_zone_shapes(spark, data_dir)
     return shapes.join(
         counts.withColumnRenamed("zone_id", "location_id"), "location_id", "left"

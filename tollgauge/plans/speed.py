@@ -12,11 +12,11 @@ from tollgauge.operators import tollarea
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area
-from tollgauge.sources.trips import read_trips
+from tollgauge.sources.trips import read_trips, within_pickup_window
 
 
 def _valid(spark, data_dir, cfg, year):
-    trips = read_trips(spark, data_dir, "yellow", year)
+    trips = within_pickup_window(read_trips(spark, data_dir, "yellow", year), cfg)
     zt = tollarea.zone_trips(tollarea.with_toll_flags(trips, read_toll_area(spark, data_dir), cfg))
     return ops.valid_speed_trips(zt, cfg)
 

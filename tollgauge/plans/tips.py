@@ -9,11 +9,11 @@ from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.operators import tips as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
-from tollgauge.sources.trips import read_trips
+from tollgauge.sources.trips import yearly_trips
 
 
 def _with_pct(spark, data_dir, cfg):
-    return ops.tip_pct(read_trips(spark, data_dir, "yellow", cfg.year))
+    return ops.tip_pct(yearly_trips(spark, data_dir, "yellow", cfg))
 
 
 def tip_pct(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

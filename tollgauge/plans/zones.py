@@ -11,7 +11,7 @@ from tollgauge.operators import zones as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area, read_zone_lookup, read_zone_lookup_raw
-from tollgauge.sources.trips import read_all_trips, read_trips
+from tollgauge.sources.trips import read_all_trips, yearly_trips
 
 
 def scan_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def zone_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dropoff_counts(spark, data_dir, cfg):
-    return ops.dropoff_counts(read_trips(spark, data_dir, "yellow", cfg.year))
+    return ops.dropoff_counts(yearly_trips(spark, data_dir, "yellow", cfg))
 
 
 def dropoffs_by_zone(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -161,6 +161,25 @@ def read_trips(spark: SparkSession, data_dir: str, fleet: str, year: str | None
     return standardize(read_raw_trips(spark, trip_table_path(data_dir, fleet), fleet, year), fleet)
 
 
+def yearly_trips(spark: SparkSession, data_dir: str, fleet: str, cfg) -> DataFrame:
+    """Unified trips of one fleet from the files of ``cfg.year``, optionally limited
+    to pickups inside ``[cfg.pickup_start, cfg.pickup_end)``."""
+    return within_pickup_window(read_trips(spark, data_dir, fleet, cfg.year), cfg)
+
+
+def yearly_all_trips(spark: SparkSession, data_dir: str, cfg) -> DataFrame:
+    return within_pickup_window(read_all_trips(spark, data_dir, cfg.year), cfg)
+
+
+def within_pickup_window(trips: DataFrame, cfg) -> DataFrame:
+    ts = F.col("pickup_datetime")
+    if cfg.pickup_start is not None:
+        trips = trips.filter(ts >= F.lit(cfg.pickup_start).cast("timestamp_ntz"))
+    if cfg.pickup_end is not None:
+        trips = trips.filter(ts < F.lit(cfg.pickup_end).cast("timestamp_ntz"))
+    return trips
+
+
 def read_all_trips(spark: SparkSession, data_dir: str, year: str | None = None) -> DataFrame:
     """Unified trips of both fleets."""
     return union_fleets(
