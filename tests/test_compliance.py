@@ -12,6 +12,7 @@ CASES = [
     (plan.compliance_by_month, plan.COMPLIANCE_BY_MONTH_SQL),
     (plan.vendor_compliance, plan.VENDOR_COMPLIANCE_SQL),
     (plan.trip_class_monthly, plan.TRIP_CLASS_MONTHLY_SQL),
+    (plan.entering_compliance_by_hour, plan.ENTERING_COMPLIANCE_BY_HOUR_SQL),
 ]
 
 

@@ -143,17 +143,18 @@ def test_speed_quantiles_within_rank_error(spark, sf001):
             assert np.min(np.abs(ranks - q * n)) <= 0.01 * n + 1
 
 
-def test_dropoff_change(spark, sf001):
+@pytest.mark.parametrize("job,col", [(geo.dropoff_change, "DOLocationID"), (geo.pickup_change, "PULocationID")])
+def test_zone_change(spark, sf001, job, col):
     border = {r.location_id for r in geo.bordering_zones(spark, sf001).collect()}
-    counts = duck(sf001, """
-        SELECT DOLocationID AS zone_id,
+    counts = duck(sf001, f"""
+        SELECT {col} AS zone_id,
                count(*) FILTER (WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-04-01') AS b,
                count(*) FILTER (WHERE tpep_pickup_datetime >= TIMESTAMP '2025-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-04-01') AS a,
-               bool_or(DOLocationID IN (SELECT location_id FROM toll_area)) AS inside
-        FROM yellow_trips WHERE DOLocationID IS NOT NULL GROUP BY 1
+               bool_or({col} IN (SELECT location_id FROM toll_area)) AS inside
+        FROM yellow_trips WHERE {col} IS NOT NULL GROUP BY 1
     """)
     counts = counts[(counts.a > 0) | (counts.b > 0)]
-    got = {r.zone_id: r for r in geo.dropoff_change(spark, sf001).collect()}
+    got = {r.zone_id: r for r in job(spark, sf001).collect()}
     assert set(got) == set(counts.zone_id)
     for c in counts.itertuples():
         r = got[c.zone_id]

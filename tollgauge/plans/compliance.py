@@ -88,6 +88,21 @@ def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFA
     return comp.entering_record(entering, read_zone_lookup(spark, data_dir), cfg)
 
 
+def entering_compliance_by_hour(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Compliance of trips entering the toll area once the toll is in force, per
+    pickup hour of day: does paying depend on the time of day?"""
+    toll = read_toll_area(spark, data_dir)
+    start = toll.agg(F.min("effective_from")).first()[0]
+    trips = yearly_trips(spark, data_dir, "yellow", cfg)
+    if start is not None:
+        trips = trips.filter(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
+    entering = tollarea.classify(tollarea.with_toll_flags(trips, toll, cfg)).filter(F.col("trip_class") == "entering")
+    by_hour = comp.compliance_by(entering.withColumn("hour", F.hour("pickup_datetime").cast("int")), "hour")
+    return by_hour.select(
+        "hour", F.col("zone_trips").alias("entering_trips"), "paid_trips", "missing_trips", "compliance_rate"
+    )
+
+
 def compliance_by_month(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compliance of toll-area trips per fleet and file month (all files)."""
     trips = read_all_trips(spark, data_dir)
@@ -208,6 +223,18 @@ WHERE source_month LIKE '2025%'
 GROUP BY VendorID
 """
 
+ENTERING_COMPLIANCE_BY_HOUR_SQL = """
+SELECT CAST(hour(tpep_pickup_datetime) AS INT) AS hour, CAST(count(*) AS BIGINT) AS entering_trips,
+       CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS BIGINT) AS paid_trips,
+       CAST(count(*) - count(*) FILTER (WHERE congestion_surcharge > 0) AS BIGINT) AS missing_trips,
+       100.0 * count(*) FILTER (WHERE congestion_surcharge > 0) / count(*) AS compliance_rate
+FROM yellow_trips
+WHERE source_month LIKE '2025%' AND tpep_pickup_datetime >= (SELECT min(effective_from) FROM toll_area)
+  AND DOLocationID IN (SELECT location_id FROM toll_area)
+  AND (PULocationID IS NULL OR PULocationID NOT IN (SELECT location_id FROM toll_area))
+GROUP BY 1
+"""
+
 TRIP_CLASS_MONTHLY_SQL = """
 WITH t AS (
   SELECT source_month, congestion_surcharge AS s,

@@ -16,7 +16,7 @@ from tollgauge.runtime import bounded_broadcast, ensure_checkpoint_dir, run_fold
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_toll_area, read_zone_shapes
 from tollgauge.sources.geometry import parse_zone_shapes
-from tollgauge.sources.trips import read_trips, yearly_trips
+from tollgauge.sources.trips import read_trips, within_pickup_window, yearly_trips
 
 
 def scan_zone_geometry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,14 +81,17 @@ def border_rings(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_
     return spatial.rings(all_ids, zone_ids(read_toll_area(spark, data_dir)), relations)
 
 
-def dropoff_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Drop-offs per zone in the first quarter before and after, with the zone's class."""
-    trips = read_trips(spark, data_dir, "yellow")
+def zone_change(
+    spark: SparkSession, data_dir: str, zone_col: str, cfg: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Trips per zone (by ``zone_col``) in the first quarter before and after, with
+    the zone's class: inside the toll area, bordering it, or other."""
+    trips = within_pickup_window(read_trips(spark, data_dir, "yellow"), cfg)
     before = in_period("pickup_datetime", cfg.before_start, cfg.before_end)
     after = in_period("pickup_datetime", cfg.after_start, cfg.after_end)
     counts = (
-        trips.filter((before | after) & F.col("dropoff_location_id").isNotNull())
-        .groupBy(F.col("dropoff_location_id").alias("zone_id"))
+        trips.filter((before | after) & F.col(zone_col).isNotNull())
+        .groupBy(F.col(zone_col).alias("zone_id"))
         .agg(F.count_if(before).alias("n_before"), F.count_if(after).alias("n_after"))
     )
     toll = zone_ids(read_toll_area(spark, data_dir)).select(F.col("location_id").alias("zone_id"), F.lit("inside").alias("_c1"))
@@ -110,6 +113,17 @@ def dropoff_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAUL
     )
 
 
+def dropoff_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Drop-offs per zone in the first quarter before and after, with the zone's class."""
+    return zone_change(spark, data_dir, "dropoff_location_id", cfg)
+
+
+def pickup_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pickups per zone in the first quarter before and after, with the zone's class:
+    the other half of the border effect (do trips start just outside the toll area?)."""
+    return zone_change(spark, data_dir, "pickup_location_id", cfg)
+
+
 ZONE_METRIC_GEOMETRY_SQL = """
 SELECT s.feature_id, s.location_id, s.geometry, CAST(c.n AS BIGINT) AS dropoff_count
 FROM zone_shapes s
