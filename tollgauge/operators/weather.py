@@ -72,7 +72,8 @@ def flatten_daily(parsed: DataFrame, *keep: str) -> DataFrame:
         .select(*keep, F.inline(zipped))
         .select(
             *keep,
-            F.to_date("time").alias("date"),
+            # A malformed date string gives NULL instead of failing the job.
+            F.col("time").try_cast("date").alias("date"),
             *[F.col(src).alias(dst) for src, dst in DAILY_FIELDS],
         )
     )
@@ -86,7 +87,8 @@ def latest_per_station_day(daily: DataFrame) -> DataFrame:
     """
     rec = F.struct(*[F.col(dst) for _, dst in DAILY_FIELDS], F.col("request_id"), F.col("fetched_at"))
     order = F.struct(F.col("fetched_at"), F.col("request_id"))
-    return daily.groupBy("station", "date").agg(F.max_by(rec, order).alias("r")).select(
+    keyed = daily.filter(F.col("date").isNotNull())
+    return keyed.groupBy("station", "date").agg(F.max_by(rec, order).alias("r")).select(
         "station", "date", *[F.col(f"r.{dst}").alias(dst) for _, dst in DAILY_FIELDS],
         F.col("r.request_id").alias("source_request_id"), F.col("r.fetched_at").alias("fetched_at"),
     )
