@@ -15,16 +15,12 @@ from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.functions.columns import pct
 from tollgauge.runtime import bounded_broadcast
 
+
 def paid():
     """A positive congestion surcharge was charged."""
     return F.col("congestion_surcharge") > F.lit(0.0)
 
 
-def _rates(total: str, paid: str):
-    rate = F.coalesce(pct(F.col(paid), F.col(total)), F.lit(0.0))
-    return rate
-
-
 def leakage_summary(zone_trips: DataFrame) -> DataFrame:
     """One row: total, paid and missing trips, compliance and leakage in percent."""
     agg = zone_trips.agg(
@@ -35,7 +31,8 @@ def leakage_summary(zone_trips: DataFrame) -> DataFrame:
         "total_congestion_trips",
         "trips_with_surcharge",
         (F.col("total_congestion_trips") - F.col("trips_with_surcharge")).alias("trips_missing_surcharge"),
-        _rates("total_congestion_trips", "trips_with_surcharge").alias("compliance_rate"),
+        # 0 rather than NULL when there are no trips at all.
+        F.coalesce(pct(F.col("trips_with_surcharge"), F.col("total_congestion_trips")), F.lit(0.0)).alias("compliance_rate"),
     ).withColumn("leakage_rate", F.lit(100.0) - F.col("compliance_rate"))
 
 
