@@ -19,11 +19,15 @@ from tollgauge.functions.columns import pct
 from tollgauge.operators import ghosts, tollarea
 from tollgauge.operators.compliance import paid
 from tollgauge.plans.ingest import partition_counts, write_trip_sets
-from tollgauge.runtime import run_folder
+from tollgauge.runtime import bounded_broadcast, run_folder
 from tollgauge.sources.dimensions import read_toll_area
 from tollgauge.sources.trips import RAW_SCHEMAS, standardize, trip_file_glob, union_fleets
 from tollgauge.streaming import tables
 
+# Files per micro-batch: large enough that a backlog runs in few batches, small enough
+# that one batch of monthly files (hundreds of MB each) fits a cluster comfortably.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def trip_stream(spark: SparkSession, data_dir: str, fleet: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unified trips of one fleet read as a stream of files ``{fleet}_trips*.parquet``."""
@@ -60,14 +64,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig
     spark = batch.sparkSession
     trips_dir, ledger_dir = f"{out_dir}/trips", f"{out_dir}/ledger"
     done = committed_months(spark, ledger_dir, batch_id)
-    new = batch if done is None else batch.join(F.broadcast(done), ["taxi_type", "source_month"], "left_anti")
+    # One row per committed fleet-month: bounded by the calendar, checked before broadcast.
+    new = batch if done is None else batch.join(
+        bounded_broadcast(done, cfg.max_broadcast_rows), ["taxi_type", "source_month"], "left_anti"
+    )
     flagged = ghosts.with_ghost_flags(new, cfg).withColumn("batch_id", F.lit(batch_id))
     write_trip_sets(flagged, trips_dir, extra_partitions=["batch_id"])
-    try:
-        written = spark.read.parquet(trips_dir).filter(F.col("batch_id") == batch_id)
-        months = written.select("taxi_type", "source_month").distinct()
-    except AnalysisException:
-        return
+    # The batch's fleet-months come from the batch itself (two narrow columns of its
+    # files), so committing costs the same however many batches came before.
+    months = new.select("taxi_type", "source_month").distinct()
     months.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
 
 
@@ -75,7 +80,7 @@ def incremental_ingest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ingest trip files not yet processed; returns per fleet-month split counts.
@@ -107,7 +112,7 @@ def daily_compliance_updates(trips: DataFrame, toll_area: DataFrame, cfg: AuditC
 
 
 def daily_compliance_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Keep daily compliance of toll-area yellow trips current as files arrive.
@@ -143,7 +148,7 @@ def ghost_rate_updates(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> D
 
 
 def ghost_rate_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ghost trips per fleet and pickup hour, kept current as files of both fleets arrive."""

@@ -21,6 +21,16 @@ def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def latest_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """The newest version older than ``batch_id``.
+
+    Every batch writes its own version, so normally that is ``batch_id - 1``, read
+    directly; only when it is missing are all versions listed.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{table_dir}/v={batch_id - 1}")
+        except AnalysisException:
+            pass
     all_v = _versions(spark, table_dir)
     if all_v is None:
         return None
