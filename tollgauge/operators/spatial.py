@@ -51,30 +51,41 @@ def candidate_pairs(polys: DataFrame, cells_per_box: float = 2.0) -> DataFrame:
 
     The cell size is the median box extent divided by ``cells_per_box``, read from
     the data, so a typical polygon spans a few cells whatever the coordinate units.
+    Only ids and boxes go through the cell join; the rings are attached to the
+    surviving pairs afterwards, so no geometry is copied once per cell.
     """
+    keys = ["location_id", "feature_id", "part"]
+    boxes = polys.select(*keys, "minx", "miny", "maxx", "maxy")
     ext = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
-    size = polys.agg(
+    size = boxes.agg(
         (F.percentile_approx(ext, 0.5) / F.lit(cells_per_box)).alias("cell")
     ).select(F.when(F.col("cell") > 0, F.col("cell")).otherwise(F.lit(1.0)).alias("cell"))
-    gridded = polys.crossJoin(F.broadcast(size)).withColumns({
-        "cx": F.explode(F.sequence(F.floor(F.col("minx") / F.col("cell")), F.floor(F.col("maxx") / F.col("cell")))),
-    }).withColumn(
-        "cy", F.explode(F.sequence(F.floor(F.col("miny") / F.col("cell")), F.floor(F.col("maxy") / F.col("cell"))))
+    cell = F.col("cell")
+    gridded = (
+        boxes.crossJoin(F.broadcast(size))
+        .withColumn("cx", F.explode(F.sequence(F.floor(F.col("minx") / cell), F.floor(F.col("maxx") / cell))))
+        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("miny") / cell), F.floor(F.col("maxy") / cell))))
     )
     a = gridded.select([F.col(c).alias(f"a_{c}") for c in gridded.columns])
     b = gridded.select([F.col(c).alias(f"b_{c}") for c in gridded.columns])
     joined = a.join(b, (F.col("a_cx") == F.col("b_cx")) & (F.col("a_cy") == F.col("b_cy")))
     ix0 = F.greatest("a_minx", "b_minx")
     iy0 = F.greatest("a_miny", "b_miny")
-    return joined.filter(
+    pairs = joined.filter(
         (F.col("a_location_id") < F.col("b_location_id"))
         & (ix0 <= F.least("a_maxx", "b_maxx"))
         & (iy0 <= F.least("a_maxy", "b_maxy"))
         & (F.floor(ix0 / F.col("a_cell")) == F.col("a_cx"))
         & (F.floor(iy0 / F.col("a_cell")) == F.col("a_cy"))
-    ).select(
-        F.col("a_location_id").alias("a_location_id"), F.col("a_rings").alias("a_rings"),
-        F.col("b_location_id").alias("b_location_id"), F.col("b_rings").alias("b_rings"),
+    ).select(*[f"a_{k}" for k in keys], *[f"b_{k}" for k in keys])
+    # Outlines can be large per row, so the planner's byte-size estimate (not a row
+    # count) decides between broadcasting them and a shuffled join.
+    rings = polys.select(*keys, "rings")
+    ra = rings.select(*[F.col(k).alias(f"a_{k}") for k in keys], F.col("rings").alias("a_rings"))
+    rb = rings.select(*[F.col(k).alias(f"b_{k}") for k in keys], F.col("rings").alias("b_rings"))
+    return (
+        pairs.join(ra, [f"a_{k}" for k in keys]).join(rb, [f"b_{k}" for k in keys])
+        .select("a_location_id", "a_rings", "b_location_id", "b_rings")
     )
 
 
