@@ -139,30 +139,38 @@ def touch_edges(relations: DataFrame) -> DataFrame:
     return relations.filter(F.col("meets") & ~F.col("overlaps")).select("location_id", "other_id")
 
 
-def rings(all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def rings(
+    all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_steps: int = 10_000,
+    max_rows: int = 1_000_000,
+) -> DataFrame:
     """Touching steps from the zone set to every id (NULL when unreachable).
 
     Breadth-first search as repeated joins of the newest ring with the edge list.
     The assigned rings are one small table, checkpointed each round so that the
     plan does not grow with the number of rounds; a round that adds nothing ends it.
+    The ids and edges are counted once: when both are within ``max_rows`` every
+    round joins them by broadcast (the rings are a subset of the ids), otherwise by
+    shuffle.
     """
     spark = all_ids.sparkSession
     ensure_checkpoint_dir(spark)
     ids = all_ids.select("location_id").dropDuplicates().checkpoint()
     edges = touch_edges(relations).join(ids, "location_id", "left_semi").checkpoint()
-    ring0 = ids.join(zone_set.select("location_id"), "location_id", "left_semi").withColumn("ring", F.lit(0))
+    small = ids.count() <= max_rows and edges.count() <= max_rows
+    bc = F.broadcast if small else (lambda d: d)
+    ring0 = ids.join(bc(zone_set.select("location_id")), "location_id", "left_semi").withColumn("ring", F.lit(0))
     ring1 = (
-        bordering(relations, zone_set).join(ids, "location_id", "left_semi")
-        .join(ring0, "location_id", "left_anti").withColumn("ring", F.lit(1))
+        bordering(relations, zone_set, max_rows).join(bc(ids), "location_id", "left_semi")
+        .join(bc(ring0), "location_id", "left_anti").withColumn("ring", F.lit(1))
     )
     seen = ring0.unionByName(ring1).checkpoint()
     step = 1
     while step < max_steps:
         added = (
             seen.filter(F.col("ring") == step)
-            .join(edges, "location_id")
+            .join(bc(edges), "location_id")
             .select(F.col("other_id").alias("location_id"))
-            .join(seen, "location_id", "left_anti")
+            .join(bc(seen), "location_id", "left_anti")
             .dropDuplicates()
             .withColumn("ring", F.lit(step + 1))
         )
@@ -170,4 +178,4 @@ def rings(all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_ste
         if grown.filter(F.col("ring") == step + 1).isEmpty():
             break
         seen, step = grown, step + 1
-    return ids.join(seen, "location_id", "left").select("location_id", F.col("ring").cast("int").alias("ring"))
+    return ids.join(bc(seen), "location_id", "left").select("location_id", F.col("ring").cast("int").alias("ring"))
