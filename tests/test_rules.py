@@ -158,3 +158,28 @@ def test_bands_weigh_cells_equally(spark):
                                  "hour int, day_of_week int, speed_mph double")
     r = speed.bands(grid).collect()[0]
     assert (r.overall_mph, r.peak_mph, r.off_peak_mph) == (25.0, 15.0, 30.0)
+
+
+def test_trip_files_with_64_bit_ids_read(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tollgauge.plans import trips as trip_jobs
+    from tollgauge.sources.trips import read_trips
+    # A made-up monthly file whose id columns are stored as 64-bit integers.
+    table = pa.table({
+        "VendorID": pa.array([2, None], pa.int64()),
+        "tpep_pickup_datetime": pa.array([dt.datetime(2025, 1, 3, 8), dt.datetime(2025, 1, 3, 9)], pa.timestamp("us")),
+        "tpep_dropoff_datetime": pa.array([dt.datetime(2025, 1, 3, 8, 20), dt.datetime(2025, 1, 3, 9, 5)], pa.timestamp("us")),
+        "trip_distance": pa.array([2.5, float("nan")]),
+        "PULocationID": pa.array([161, 4], pa.int64()),
+        "DOLocationID": pa.array([4, None], pa.int64()),
+        "fare_amount": pa.array([14.0, 7.5]),
+        "congestion_surcharge": pa.array([2.5, None]),
+        "source_month": pa.array(["2025-01", "2025-01"]),
+    })
+    pq.write_table(table, tmp_path / "yellow_trips.parquet")
+    got = read_trips(spark, str(tmp_path), "yellow").collect()
+    assert [(r.vendor_id, r.pickup_location_id, r.dropoff_location_id, r.trip_distance) for r in got] == [
+        (2, 161, 4, 2.5), (None, 4, None, None)]
+    raw = trip_jobs.scan_trips(spark, str(tmp_path))
+    assert dict(raw.dtypes)["PULocationID"] == "int" and raw.count() == 2

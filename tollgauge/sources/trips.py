@@ -21,15 +21,15 @@ from pyspark.sql import types as T
 from tollgauge.functions.columns import nan_to_null
 
 YELLOW_RAW_SCHEMA = T.StructType([
-    T.StructField("VendorID", T.IntegerType()),
+    T.StructField("VendorID", T.LongType()),
     T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
     T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
     T.StructField("passenger_count", T.DoubleType()),
     T.StructField("trip_distance", T.DoubleType()),
     T.StructField("RatecodeID", T.DoubleType()),
     T.StructField("store_and_fwd_flag", T.StringType()),
-    T.StructField("PULocationID", T.IntegerType()),
-    T.StructField("DOLocationID", T.IntegerType()),
+    T.StructField("PULocationID", T.LongType()),
+    T.StructField("DOLocationID", T.LongType()),
     T.StructField("payment_type", T.LongType()),
     T.StructField("fare_amount", T.DoubleType()),
     T.StructField("extra", T.DoubleType()),
@@ -44,13 +44,13 @@ YELLOW_RAW_SCHEMA = T.StructType([
 ])
 
 GREEN_RAW_SCHEMA = T.StructType([
-    T.StructField("VendorID", T.IntegerType()),
+    T.StructField("VendorID", T.LongType()),
     T.StructField("lpep_pickup_datetime", T.TimestampNTZType()),
     T.StructField("lpep_dropoff_datetime", T.TimestampNTZType()),
     T.StructField("store_and_fwd_flag", T.StringType()),
     T.StructField("RatecodeID", T.DoubleType()),
-    T.StructField("PULocationID", T.IntegerType()),
-    T.StructField("DOLocationID", T.IntegerType()),
+    T.StructField("PULocationID", T.LongType()),
+    T.StructField("DOLocationID", T.LongType()),
     T.StructField("passenger_count", T.DoubleType()),
     T.StructField("trip_distance", T.DoubleType()),
     T.StructField("fare_amount", T.DoubleType()),
@@ -100,12 +100,20 @@ def trip_file_glob(data_dir: str, fleet: str) -> str:
     return f"{data_dir.rstrip('/')}/{fleet}_trips*.parquet"
 
 
+# Raw id columns, read as bigint and reported as int.
+ID_COLUMNS = ("VendorID", "PULocationID", "DOLocationID")
+
+
 def clean_nan(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every double column, keeping names and order."""
-    return df.select([
-        nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    """Turn NaN into NULL in every double column and narrow the id columns to int,
+    keeping names and order."""
+    def fix(f: T.StructField):
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            return nan_to_null(F.col(f.name)).alias(f.name)
+        if f.name in ID_COLUMNS:
+            return F.col(f.name).cast("int").alias(f.name)
+        return F.col(f.name)
+    return df.select([fix(f) for f in df.schema.fields])
 
 
 def read_raw_trips(spark: SparkSession, path: str, fleet: str, year: str | None = None) -> DataFrame:
