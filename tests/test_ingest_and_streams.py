@@ -95,3 +95,9 @@ def test_ingest_batch_replay_is_idempotent(spark, sf001):
 def test_incremental_equals_batch_on_single_files(spark, odd):
     got = jobs.incremental_ingest(spark, odd)
     assert_same(got, duck(odd, ghosts.SPLIT_COUNTS_SQL))
+
+
+def test_streams_with_a_generous_watermark(spark, odd):
+    # A watermark wider than the data's time span evicts nothing, so results match.
+    assert_same(jobs.ghost_rate_stream(spark, odd, watermark="3650 days"), duck(odd, jobs.GHOST_RATE_STREAM_SQL))
+    assert_same(jobs.daily_compliance_stream(spark, odd, watermark="3650 days"), duck(odd, jobs.DAILY_COMPLIANCE_STREAM_SQL))

@@ -183,3 +183,12 @@ def test_trip_files_with_64_bit_ids_read(spark, tmp_path):
         (2, 161, 4, 2.5), (None, 4, None, None)]
     raw = trip_jobs.scan_trips(spark, str(tmp_path))
     assert dict(raw.dtypes)["PULocationID"] == "int" and raw.count() == 2
+
+
+def test_wall_clock_round_trip_across_daylight_saving(spark):
+    from tollgauge.functions.columns import instant_as_wall_clock, wall_clock_as_instant
+    stamps = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 11, 17, 45, 1, 250000),
+              dt.datetime(2024, 11, 3, 1, 30), dt.datetime(1999, 12, 31, 23, 59, 59)]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp_ntz")
+    back = df.select(instant_as_wall_clock(wall_clock_as_instant("ts")).alias("b")).collect()
+    assert [r.b for r in back] == stamps

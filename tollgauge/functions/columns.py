@@ -111,6 +111,30 @@ def day_name(day_of_week: str | Column) -> Column:
     return F.date_format(F.date_add(monday, col(day_of_week)), "EEEE")
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_as_instant(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` read as if its wall clock were UTC, as a ``timestamp``.
+
+    Exact and free of daylight-saving gaps.  Streaming watermarks need a
+    ``timestamp`` event time; windows over the result fall on wall-clock hours and
+    midnights.
+    """
+    micros = (wall_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), col(ts)) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def instant_as_wall_clock(ts: str | Column) -> Column:
+    """Inverse of ``wall_clock_as_instant``.
+
+    Goes through epoch microseconds: subtracting two ``timestamp`` values would
+    measure local time in the session zone and shift by an hour across DST.
+    """
+    secs = (F.unix_micros(col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
 def year_month(ts: str | Column) -> Column:
     """'YYYY-MM' of a ``timestamp_ntz`` from its own fields, with no time-zone step."""
     return F.format_string("%04d-%02d", F.year(col(ts)), F.month(col(ts)))

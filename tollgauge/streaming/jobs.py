@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
-from tollgauge.functions.columns import pct
+from tollgauge.functions.columns import instant_as_wall_clock, pct, wall_clock_as_instant
 from tollgauge.operators import ghosts, tollarea
 from tollgauge.operators.compliance import paid
 from tollgauge.plans.ingest import partition_counts, write_trip_sets
@@ -37,6 +37,12 @@ def trip_stream(spark: SparkSession, data_dir: str, fleet: str, max_files_per_tr
     return standardize(reader.parquet(trip_file_glob(data_dir, fleet)), fleet)
 
 
+def _with_event_time(trips: DataFrame, watermark: str | None) -> DataFrame:
+    """Add ``_event_time`` (the wall-clock pickup as a ``timestamp``), watermarked on request."""
+    out = trips.withColumn("_event_time", wall_clock_as_instant("pickup_datetime"))
+    return out.withWatermark("_event_time", watermark) if watermark else out
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -103,27 +109,36 @@ def incremental_ingest(
 
 # ---------------------------------------------------------------- daily compliance
 
-def daily_compliance_updates(trips: DataFrame, toll_area: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming aggregate: zone trips and paid trips per pickup date."""
+def daily_compliance_updates(
+    trips: DataFrame, toll_area: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG, watermark: str | None = None
+) -> DataFrame:
+    """Streaming aggregate: zone trips and paid trips per pickup date.
+
+    Days are one-day event-time windows of the wall-clock pickup time, so that an
+    optional ``watermark`` (for example ``"30 days"``) lets Spark drop the state of
+    closed days; without one every day stays open and a late row still counts.
+    """
+    trips = _with_event_time(trips, watermark)
     zt = tollarea.zone_trips(tollarea.with_toll_flags(trips, toll_area, cfg))
-    return zt.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+    return zt.groupBy(F.window("_event_time", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("zone_trips"), F.count_if(paid()).alias("paid_trips")
-    )
+    ).select(instant_as_wall_clock("w.start").cast("date").alias("pickup_date"), "zone_trips", "paid_trips")
 
 
 def daily_compliance_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, watermark: str | None = None,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Keep daily compliance of toll-area yellow trips current as files arrive.
 
-    No watermark: a late row still updates its day, and the state holds one small
-    record per calendar day.
+    By default there is no watermark: a late row still updates its day, and the
+    state holds one small record per calendar day.
     """
     out_dir = out_dir or run_folder(spark, "daily_compliance_stream")
     table = f"{out_dir}/daily_compliance"
     agg = daily_compliance_updates(
-        trip_stream(spark, data_dir, "yellow", max_files_per_trigger), read_toll_area(spark, data_dir), cfg
+        trip_stream(spark, data_dir, "yellow", max_files_per_trigger), read_toll_area(spark, data_dir), cfg, watermark
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: tables.upsert(df, bid, table, ["pickup_date"])
@@ -139,16 +154,21 @@ def daily_compliance_stream(
 
 # ---------------------------------------------------------------- hourly ghost rate
 
-def ghost_rate_updates(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Streaming aggregate: trips and ghost trips per fleet and pickup hour."""
-    flagged = ghosts.with_ghost_flags(trips, cfg)
-    return flagged.groupBy("taxi_type", F.window("pickup_datetime", "1 hour").alias("w")).agg(
+def ghost_rate_updates(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG, watermark: str | None = None) -> DataFrame:
+    """Streaming aggregate: trips and ghost trips per fleet and pickup hour.
+
+    An optional ``watermark`` lets Spark drop the state of closed hours; without one
+    every hour stays open and late rows still count.
+    """
+    flagged = ghosts.with_ghost_flags(_with_event_time(trips, watermark), cfg)
+    return flagged.groupBy("taxi_type", F.window("_event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_trips"), F.count_if("is_ghost_trip").alias("n_ghost")
-    ).select("taxi_type", F.col("w.start").alias("window_start"), "n_trips", "n_ghost")
+    ).select("taxi_type", instant_as_wall_clock("w.start").alias("window_start"), "n_trips", "n_ghost")
 
 
 def ghost_rate_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, watermark: str | None = None,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ghost trips per fleet and pickup hour, kept current as files of both fleets arrive."""
@@ -158,7 +178,7 @@ def ghost_rate_stream(
         trip_stream(spark, data_dir, "yellow", max_files_per_trigger),
         trip_stream(spark, data_dir, "green", max_files_per_trigger),
     )
-    writer = ghost_rate_updates(stream, cfg).writeStream.outputMode("update").foreachBatch(
+    writer = ghost_rate_updates(stream, cfg, watermark).writeStream.outputMode("update").foreachBatch(
         lambda df, bid: tables.upsert(df, bid, table, ["taxi_type", "window_start"])
     )
     _run(writer, f"{out_dir}/checkpoint")
