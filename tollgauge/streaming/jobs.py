@@ -3,9 +3,10 @@
 Trip files are read with ``readStream`` and the declared raw schemas; progress and
 aggregate state live in the checkpoint folder, so a stopped job resumes where it
 stopped.  Results go through ``foreachBatch`` into versioned tables
-(``streaming.tables``) or into the partitioned clean and ghost tables.  The
-``*_job(spark, data_dir)`` entry points run the stream over every file available now
-(``trigger(availableNow=True)``) and return the final result table.
+(``streaming.tables``) or into the partitioned clean and ghost tables.  Each job runs
+the stream over every file available now (``trigger(availableNow=True)``) and returns
+the result table; run it again on the same ``out_dir`` (for example on a schedule)
+and it processes only the files that arrived since.
 """
 
 from __future__ import annotations
