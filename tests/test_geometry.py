@@ -70,6 +70,7 @@ def _brute_force(shapes_rows, toll_ids):
         if any(m for m, _ in pairs) and not any(o for _, o in pairs):
             border.add(x)
     adj = {a: [b for b in ids if b != a and rel[(a, b)][0] and not rel[(a, b)][1]] for a in ids}
+    pairs = {(a, b) for a in ids for b in adj[a] if a < b}
     ring = {z: 0 for z in ids if z in toll_ids}
     for x in border:
         ring[x] = 1
@@ -80,7 +81,7 @@ def _brute_force(shapes_rows, toll_ids):
             if v not in ring:
                 ring[v] = ring[u] + 1
                 queue.append(v)
-    return border, {i: ring.get(i) for i in ids}
+    return border, {i: ring.get(i) for i in ids}, pairs
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,11 @@ def test_rings_match_brute_force(spark, sf001, expected):
     assert got == expected[1]
 
 
+def test_adjacency_matches_brute_force(spark, sf001, expected):
+    got = {(r.zone_a, r.zone_b) for r in geo.zone_adjacency(spark, sf001).collect()}
+    assert got == expected[2]
+
+
 def test_rings_one_equal_bordering(spark, sf001):
     ring1 = {r.location_id for r in geo.border_rings(spark, sf001).filter("ring = 1").collect()}
     assert ring1 == {r.location_id for r in geo.bordering_zones(spark, sf001).collect()}

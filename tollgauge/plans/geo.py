@@ -72,6 +72,14 @@ def bordering_zones(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAU
     return bordering_ids(spark, data_dir, cfg).join(names, "location_id", "left").select("location_id", "zone")
 
 
+def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of shaped zones whose outlines touch, once, lower id first."""
+    edges = spatial.touch_edges(_relations(spark, data_dir))
+    return edges.filter(F.col("location_id") < F.col("other_id")).select(
+        F.col("location_id").alias("zone_a"), F.col("other_id").alias("zone_b")
+    )
+
+
 def border_rings(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     shapes = _parsed_shapes(spark, data_dir)
     # The exact pair test runs once; every round of the search reads its result.
