@@ -1,4 +1,6 @@
-"""Rule-level behaviour on small made-up rows, including the odd cases."""
+"""Rule-level behaviour on small made-up rows, including the odd cases.
+
+Every trip, day and zone in this file is invented for the test."""
 
 import datetime as dt
 
@@ -136,6 +138,8 @@ def test_wettest_month_tie_goes_to_lower_month(spark):
 
 
 def test_imputation_weights(spark):
+    # Made-up December trips: 100 two years back, 200 one year back, and one green
+    # trip in the target month itself.
     rows = [("yellow", "2023-12", dt.datetime(2023, 12, 5, 8), 10.0)] * 100
     rows += [("yellow", "2024-12", dt.datetime(2024, 12, 5, 9), 20.0)] * 200
     rows += [("green", "2025-12", dt.datetime(2025, 12, 5, 9), 20.0)]
