@@ -196,3 +196,26 @@ def test_wall_clock_round_trip_across_daylight_saving(spark):
     df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp_ntz")
     back = df.select(instant_as_wall_clock(wall_clock_as_instant("ts")).alias("b")).collect()
     assert [r.b for r in back] == stamps
+
+
+def test_repeated_rows_counted_exactly(spark):
+    from tollgauge.operators.quality import quality_counts
+    from tollgauge.sources.trips import YELLOW_RAW_SCHEMA
+    # Made-up raw rows: a triple copy, a pair that differs only in the sign of a zero
+    # (equal to grouping), a pair differing in one field, and NULL-position twins.
+    base = dict.fromkeys(YELLOW_RAW_SCHEMA.fieldNames())
+    t = dt.datetime(2025, 1, 2, 3, 4)
+
+    def row(**kw):
+        r = dict(base, tpep_pickup_datetime=t, tpep_dropoff_datetime=t + dt.timedelta(minutes=9),
+                 PULocationID=4, DOLocationID=4, source_month="2025-01", fare_amount=9.0)
+        r.update(kw)
+        return tuple(r[k] for k in YELLOW_RAW_SCHEMA.fieldNames())
+
+    rows = [row(tip_amount=1.0)] * 3 + [row(tip_amount=0.0), row(tip_amount=-0.0)]
+    rows += [row(tip_amount=2.0), row(tip_amount=2.5)]
+    rows += [row(extra=5.0, mta_tax=None), row(extra=None, mta_tax=5.0)]
+    raw = spark.createDataFrame(rows, YELLOW_RAW_SCHEMA)
+    known = spark.createDataFrame([(4,)], "location_id int")
+    r = quality_counts(raw, "yellow", known).collect()[0]
+    assert (r.n_rows, r.n_repeated) == (9, 3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.functions.columns import year_month
@@ -24,42 +25,77 @@ def known_zone_ids(raw_lookup: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(schema: T.StructType):
+    """Two 64-bit hashes of a row (the second over a salted input).
+
+    Rows that grouping treats as equal always share a fingerprint (-0.0 is hashed as
+    0.0, as grouping compares them equal); different rows almost never do, and when
+    they do the exact pass below still tells them apart.
+    """
+    def canonical(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            return F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        return c
+    cols = [canonical(f) for f in schema.fields]
+    return F.xxhash64(*cols), F.xxhash64(F.lit("row fingerprint"), *cols)
+
+
 def quality_counts(raw: DataFrame, fleet: str, known_ids: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per file month of one fleet's raw rows: the validation counts.
 
-    Repeated rows are found by grouping on every raw column; partial aggregation
-    collapses copies inside each task before the shuffle, and the per-month
-    totals are then a second, tiny aggregation.
+    Repeated rows are counted exactly without shuffling whole rows:
+
+    1. rows are grouped by (file month, 128-bit fingerprint); only the fingerprint
+       and the per-row checks travel through the shuffle, pre-aggregated per task;
+    2. a fingerprint seen once is one distinct row;
+    3. rows whose fingerprint was seen more than once are read again (semi-join
+       against those fingerprints, broadcast when their count is within bounds)
+       and grouped on every column to count their distinct rows exactly.
     """
     prefix = TIME_PREFIX.get(fleet, "lpep")
     pu, do = F.col(f"{prefix}_pickup_datetime"), F.col(f"{prefix}_dropoff_datetime")
+    raw_columns = raw.columns
     ids = bounded_broadcast(known_ids, cfg.max_broadcast_rows)
     kp = ids.select(F.col("location_id").alias("_kp"), F.lit(True).alias("_pu_known"))
     kd = ids.select(F.col("location_id").alias("_kd"), F.lit(True).alias("_do_known"))
     secs = (do - pu).cast("decimal(20,6)")
-    per_row = {
+    unknown = ~(F.coalesce(F.col("_pu_known"), F.lit(False)) & F.coalesce(F.col("_do_known"), F.lit(False)))
+    checks = {
         "n_stray": year_month(pu) != F.col("source_month"),
+        "n_unknown_zone": unknown,
         "n_bad_duration": (secs <= 0) | (secs >= F.lit(cfg.max_trip_hours * 3600)),
         "n_negative_fare": F.col("fare_amount") < 0,
         "n_missing_surcharge": F.col("congestion_surcharge").isNull(),
     }
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = (
-        distinct_rows.join(kp, F.col("PULocationID") == F.col("_kp"), "left")
+    h1, h2 = _fingerprint(raw.schema)
+    fingerprinted = (
+        raw.join(kp, F.col("PULocationID") == F.col("_kp"), "left")
         .join(kd, F.col("DOLocationID") == F.col("_kd"), "left")
+        .select("source_month", h1.alias("_h1"), h2.alias("_h2"),
+                *[F.coalesce(c, F.lit(False)).alias(k) for k, c in checks.items()])
     )
-    unknown = ~(F.coalesce(F.col("_pu_known"), F.lit(False)) & F.coalesce(F.col("_do_known"), F.lit(False)))
-    copies = F.col("_copies")
-    aggs = [
-        F.sum(copies).alias("n_rows"),
-        F.sum(copies - 1).alias("n_repeated"),
-        F.sum(F.when(per_row["n_stray"], copies).otherwise(0)).alias("n_stray"),
-        F.sum(F.when(unknown, copies).otherwise(0)).alias("n_unknown_zone"),
-        *[F.sum(F.when(per_row[k], copies).otherwise(0)).alias(k) for k in ("n_bad_duration", "n_negative_fare", "n_missing_surcharge")],
-    ]
-    out = flagged.groupBy("source_month").agg(*aggs)
+    groups = fingerprinted.groupBy("source_month", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(k).alias(k) for k in checks]
+    )
+    per_month = groups.groupBy("source_month").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count_if(F.col("_n") == 1).alias("_single"),
+        *[F.sum(k).alias(k) for k in checks],
+    )
+    shared = groups.filter(F.col("_n") > 1).select("source_month", "_h1", "_h2")
+    candidates = raw.select("*", h1.alias("_h1"), h2.alias("_h2")).join(
+        bounded_broadcast(shared, cfg.max_broadcast_rows), ["source_month", "_h1", "_h2"], "left_semi"
+    )
+    exact = (
+        candidates.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("source_month").agg(F.count(F.lit(1)).alias("_distinct_shared"))
+    )
+    out = per_month.join(exact, "source_month", "left")
+    n_distinct = F.col("_single") + F.coalesce(F.col("_distinct_shared"), F.lit(0))
     return out.select(
         F.lit(fleet).alias("taxi_type"), "source_month",
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["n_rows", "n_repeated", "n_stray", "n_unknown_zone", "n_bad_duration", "n_negative_fare", "n_missing_surcharge"]],
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        (F.col("n_rows") - n_distinct).cast("bigint").alias("n_repeated"),
+        *[F.col(k).cast("bigint").alias(k) for k in checks],
     )
