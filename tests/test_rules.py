@@ -219,3 +219,32 @@ def test_repeated_rows_counted_exactly(spark):
     known = spark.createDataFrame([(4,)], "location_id int")
     r = quality_counts(raw, "yellow", known).collect()[0]
     assert (r.n_rows, r.n_repeated) == (9, 3)
+
+
+
+
+
+@pytest.mark.parametrize("r,weather,dashboard", [
+    (-0.5, "ELASTIC", "ELASTIC"), (-0.2, "MODERATELY ELASTIC", "MODERATELY ELASTIC"),
+    (0.0, "INELASTIC", "INELASTIC"), (0.1, "POSITIVE", "INELASTIC"), (0.5, "POSITIVE", "INELASTIC"),
+    (None, "POSITIVE", "INELASTIC"),
+])
+def test_other_rain_scales(spark, r, weather, dashboard):
+    df = spark.createDataFrame([(r,)], "r double")
+    got = df.select(demand.rain_label(F.col("r"), scale="weather"), demand.rain_label(F.col("r"), scale="dashboard")).first()
+    assert tuple(got) == (weather, dashboard)
+
+
+def test_job_parameters(spark, sf001):
+    from tollgauge.plans import fleet as fleet_jobs, zones as zone_jobs
+    top20 = zone_jobs.top_dropoff_zones(spark, sf001, k=20).collect()
+    assert [r.rank for r in top20] == list(range(1, 21))
+    counts = [r.dropoff_count for r in top20]
+    assert counts == sorted(counts, reverse=True)
+    riverside = zone_jobs.borough_zones(spark, sf001, "Riverside").collect()
+    assert riverside and {r.borough for r in riverside} == {"Riverside"}
+    cov = fleet_jobs.month_coverage(spark, sf001, "2023-11", "2024-02").collect()
+    assert sorted((r.taxi_type, r.source_month, r.is_present) for r in cov) == [
+        ("green", "2023-11", False), ("green", "2023-12", True), ("green", "2024-01", True), ("green", "2024-02", True),
+        ("yellow", "2023-11", False), ("yellow", "2023-12", True), ("yellow", "2024-01", True), ("yellow", "2024-02", True),
+    ]
