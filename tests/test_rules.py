@@ -248,3 +248,22 @@ def test_job_parameters(spark, sf001):
         ("green", "2023-11", False), ("green", "2023-12", True), ("green", "2024-01", True), ("green", "2024-02", True),
         ("yellow", "2023-11", False), ("yellow", "2023-12", True), ("yellow", "2024-01", True), ("yellow", "2024-02", True),
     ]
+
+
+def test_monthly_files_take_the_month_from_their_name(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tollgauge.sources.trips import read_monthly_files, standardize
+    # Made-up monthly files without a source_month column, one stray pickup included.
+    for month, pickups in (("2025-01", [dt.datetime(2025, 1, 5, 8), dt.datetime(2024, 12, 31, 23)]),
+                           ("2025-02", [dt.datetime(2025, 2, 1, 9)])):
+        table = pa.table({
+            "tpep_pickup_datetime": pa.array(pickups, pa.timestamp("us")),
+            "tpep_dropoff_datetime": pa.array([p + dt.timedelta(minutes=10) for p in pickups], pa.timestamp("us")),
+            "PULocationID": pa.array([4] * len(pickups), pa.int32()),
+        })
+        pq.write_table(table, tmp_path / f"yellow_tripdata_{month}.parquet")
+    raw = read_monthly_files(spark, str(tmp_path / "yellow_tripdata_*.parquet"), "yellow", year="2025")
+    got = sorted((r.source_month, r.pickup_datetime) for r in standardize(raw, "yellow").collect())
+    assert got == [("2025-01", dt.datetime(2024, 12, 31, 23)), ("2025-01", dt.datetime(2025, 1, 5, 8)),
+                   ("2025-02", dt.datetime(2025, 2, 1, 9))]

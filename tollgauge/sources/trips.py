@@ -128,6 +128,23 @@ def read_raw_trips(spark: SparkSession, path: str, fleet: str, year: str | None
     return df
 
 
+def read_monthly_files(spark: SparkSession, pattern: str, fleet: str, year: str | None = None) -> DataFrame:
+    """Raw trips from one file per month, such as ``yellow_tripdata_2025-01.parquet``.
+
+    ``source_month`` is taken from the column when the files carry it, otherwise
+    from the ``YYYY-MM`` in each file's name (``_metadata.file_name``), so files
+    delivered without it join the same analyses.
+    """
+    df = spark.read.schema(RAW_SCHEMAS[fleet]).parquet(pattern)
+    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
+    df = df.withColumn(
+        "source_month", F.coalesce(F.col("source_month"), F.nullif(from_name, F.lit("")))
+    )
+    if year is not None:
+        df = df.filter(F.col("source_month").startswith(str(year)))
+    return df
+
+
 def standardize(raw: DataFrame, fleet: str) -> DataFrame:
     """Map one fleet's raw columns onto the unified schema and tag the fleet.
 
