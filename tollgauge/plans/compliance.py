@@ -71,8 +71,8 @@ def classify_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAUL
     )
 
 
-def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Compliance of trips entering the toll area once the toll is in force.
+def _entering_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig) -> DataFrame:
+    """Yellow trips of the year that enter the toll area once the toll is in force.
 
     The start is the toll area's earliest ``effective_from``.  That one value is read
     first so that the pickup-time bound becomes a literal the Parquet scan can use to
@@ -84,21 +84,20 @@ def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFA
     if start is not None:
         trips = trips.filter(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
     flagged = tollarea.classify(tollarea.with_toll_flags(trips, toll, cfg))
-    entering = flagged.filter(F.col("trip_class") == "entering")
-    return comp.entering_record(entering, read_zone_lookup(spark, data_dir), cfg)
+    return flagged.filter(F.col("trip_class") == "entering")
+
+
+def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Compliance of trips entering the toll area once the toll is in force, with
+    their top three unpaid pickup zones."""
+    return comp.entering_record(_entering_trips(spark, data_dir, cfg), read_zone_lookup(spark, data_dir), cfg)
 
 
 def entering_compliance_by_hour(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compliance of trips entering the toll area once the toll is in force, per
     pickup hour of day: does paying depend on the time of day?"""
-    toll = read_toll_area(spark, data_dir)
-    start = toll.agg(F.min("effective_from")).first()[0]
-    trips = yearly_trips(spark, data_dir, "yellow", cfg)
-    if start is not None:
-        trips = trips.filter(F.col("pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
-    entering = tollarea.classify(tollarea.with_toll_flags(trips, toll, cfg)).filter(F.col("trip_class") == "entering")
-    by_hour = comp.compliance_by(entering.withColumn("hour", F.hour("pickup_datetime").cast("int")), "hour")
-    return by_hour.select(
+    entering = _entering_trips(spark, data_dir, cfg).withColumn("hour", F.hour("pickup_datetime").cast("int"))
+    return comp.compliance_by(entering, "hour").select(
         "hour", F.col("zone_trips").alias("entering_trips"), "paid_trips", "missing_trips", "compliance_rate"
     )
 
