@@ -72,9 +72,7 @@ def _brute_force(shapes_rows, toll_ids):
     adj = {a: [b for b in ids if b != a and rel[(a, b)][0] and not rel[(a, b)][1]] for a in ids}
     pairs = {(a, b) for a in ids for b in adj[a] if a < b}
     ring = {z: 0 for z in ids if z in toll_ids}
-    for x in border:
-        ring[x] = 1
-    queue = deque(sorted(border))
+    queue = deque(sorted(ring))
     while queue:
         u = queue.popleft()
         for v in adj[u]:

@@ -145,6 +145,9 @@ def rings(
 ) -> DataFrame:
     """Touching steps from the zone set to every id (NULL when unreachable).
 
+    A step joins two zones that touch each other.  Ring 1 is therefore every zone
+    touching some zone of the set; it equals the zones touching the set's union
+    unless a zone touches one member while overlapping another.
     Breadth-first search as repeated joins of the newest ring with the edge list.
     The assigned rings are one small table, checkpointed each round so that the
     plan does not grow with the number of rounds; a round that adds nothing ends it.
@@ -159,12 +162,8 @@ def rings(
     small = ids.count() <= max_rows and edges.count() <= max_rows
     bc = F.broadcast if small else (lambda d: d)
     ring0 = ids.join(bc(zone_set.select("location_id")), "location_id", "left_semi").withColumn("ring", F.lit(0))
-    ring1 = (
-        bordering(relations, zone_set, max_rows).join(bc(ids), "location_id", "left_semi")
-        .join(bc(ring0), "location_id", "left_anti").withColumn("ring", F.lit(1))
-    )
-    seen = ring0.unionByName(ring1).checkpoint()
-    step = 1
+    seen = ring0.checkpoint()
+    step = 0
     while step < max_steps:
         added = (
             seen.filter(F.col("ring") == step)
