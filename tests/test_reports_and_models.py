@@ -145,7 +145,14 @@ def test_speed_quantiles_within_rank_error(spark, sf001):
 
 @pytest.mark.parametrize("job,col", [(geo.dropoff_change, "DOLocationID"), (geo.pickup_change, "PULocationID")])
 def test_zone_change(spark, sf001, job, col):
-    border = {r.location_id for r in geo.bordering_zones(spark, sf001).collect()}
+    # Zones touching some toll-area zone, from the adjacency pairs.
+    toll = {r.location_id for r in spark.read.parquet(f"{sf001}/toll_area.parquet").collect()}
+    border = set()
+    for r in geo.zone_adjacency(spark, sf001).collect():
+        if r.zone_a in toll and r.zone_b not in toll:
+            border.add(r.zone_b)
+        if r.zone_b in toll and r.zone_a not in toll:
+            border.add(r.zone_a)
     counts = duck(sf001, f"""
         SELECT {col} AS zone_id,
                count(*) FILTER (WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-04-01') AS b,

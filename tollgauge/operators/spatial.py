@@ -134,6 +134,22 @@ def bordering(relations: DataFrame, zone_set: DataFrame, max_rows: int = 1_000_0
     )
 
 
+def touching_any(relations: DataFrame, zone_set: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Ids outside the zone set that touch at least one member (pairwise test).
+
+    Differs from ``bordering`` only for a zone that touches one member while
+    overlapping another.
+    """
+    ids = bounded_broadcast(zone_set.select(F.col("location_id").alias("other_id")).dropDuplicates(), max_rows)
+    return (
+        touch_edges(relations)
+        .join(ids, "other_id", "left_semi")
+        .join(ids.select(F.col("other_id").alias("location_id")), "location_id", "left_anti")
+        .select("location_id")
+        .dropDuplicates()
+    )
+
+
 def touch_edges(relations: DataFrame) -> DataFrame:
     """Directed edges of the touch graph between single zones."""
     return relations.filter(F.col("meets") & ~F.col("overlaps")).select("location_id", "other_id")

@@ -93,7 +93,8 @@ def zone_change(
     spark: SparkSession, data_dir: str, zone_col: str, cfg: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Trips per zone (by ``zone_col``) in the first quarter before and after, with
-    the zone's class: inside the toll area, bordering it, or other."""
+    the zone's class: inside the toll area, bordering it (touching some toll-area
+    zone without overlapping it), or other."""
     trips = within_pickup_window(read_trips(spark, data_dir, "yellow"), cfg)
     before = in_period("pickup_datetime", cfg.before_start, cfg.before_end)
     after = in_period("pickup_datetime", cfg.after_start, cfg.after_end)
@@ -106,9 +107,8 @@ def zone_change(
     # The bordering set is at most one row per shaped zone; it is materialised once
     # so that its size check and the join do not both rerun the adjacency test.
     ensure_checkpoint_dir(spark)
-    border = bordering_ids(spark, data_dir, cfg).select(
-        F.col("location_id").alias("zone_id"), F.lit("bordering").alias("_c2")
-    ).checkpoint()
+    touching = spatial.touching_any(_relations(spark, data_dir), read_toll_area(spark, data_dir), cfg.max_broadcast_rows)
+    border = touching.select(F.col("location_id").alias("zone_id"), F.lit("bordering").alias("_c2")).checkpoint()
     out = counts.join(bounded_broadcast(toll, cfg.max_broadcast_rows), "zone_id", "left").join(
         bounded_broadcast(border, cfg.max_broadcast_rows), "zone_id", "left"
     )
