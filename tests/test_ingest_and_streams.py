@@ -101,3 +101,23 @@ def test_streams_with_a_generous_watermark(spark, odd):
     # A watermark wider than the data's time span evicts nothing, so results match.
     assert_same(jobs.ghost_rate_stream(spark, odd, watermark="3650 days"), duck(odd, jobs.GHOST_RATE_STREAM_SQL))
     assert_same(jobs.daily_compliance_stream(spark, odd, watermark="3650 days"), duck(odd, jobs.DAILY_COMPLIANCE_STREAM_SQL))
+
+
+def test_stream_takes_month_from_file_name(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    # Made-up monthly files without a source_month column.
+    for month, day in (("2025-03", 3), ("2025-04", 4)):
+        t = dt.datetime(2025, int(month[-2:]), day, 10)
+        pq.write_table(pa.table({
+            "tpep_pickup_datetime": pa.array([t, t], pa.timestamp("us")),
+            "tpep_dropoff_datetime": pa.array([t + dt.timedelta(minutes=5)] * 2, pa.timestamp("us")),
+            "trip_distance": pa.array([1.0, 0.0]), "fare_amount": pa.array([8.0, 8.0]),
+        }), tmp_path / f"yellow_trips_{month}.parquet")
+    pq.write_table(pa.table({"lpep_pickup_datetime": pa.array([], pa.timestamp("us"))}),
+                   tmp_path / "green_trips_2025-03.parquet")
+    got = jobs.incremental_ingest(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.taxi_type, r.source_month, r.n_rows, r.n_ghost) for r in got) == [
+        ("yellow", "2025-03", 2, 1), ("yellow", "2025-04", 2, 1)]

@@ -128,6 +128,15 @@ def read_raw_trips(spark: SparkSession, path: str, fleet: str, year: str | None
     return df
 
 
+def with_file_month(raw: DataFrame) -> DataFrame:
+    """Fill a missing ``source_month`` from the ``YYYY-MM`` in the row's file name.
+
+    Works for batch and streaming file sources alike (``_metadata.file_name``).
+    """
+    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
+    return raw.withColumn("source_month", F.coalesce(F.col("source_month"), F.nullif(from_name, F.lit(""))))
+
+
 def read_monthly_files(spark: SparkSession, pattern: str, fleet: str, year: str | None = None) -> DataFrame:
     """Raw trips from one file per month, such as ``yellow_tripdata_2025-01.parquet``.
 
@@ -135,11 +144,7 @@ def read_monthly_files(spark: SparkSession, pattern: str, fleet: str, year: str
     from the ``YYYY-MM`` in each file's name (``_metadata.file_name``), so files
     delivered without it join the same analyses.
     """
-    df = spark.read.schema(RAW_SCHEMAS[fleet]).parquet(pattern)
-    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
-    df = df.withColumn(
-        "source_month", F.coalesce(F.col("source_month"), F.nullif(from_name, F.lit("")))
-    )
+    df = with_file_month(spark.read.schema(RAW_SCHEMAS[fleet]).parquet(pattern))
     if year is not None:
         df = df.filter(F.col("source_month").startswith(str(year)))
     return df

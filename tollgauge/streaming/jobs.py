@@ -22,7 +22,7 @@ from tollgauge.operators.compliance import paid
 from tollgauge.plans.ingest import partition_counts, write_trip_sets
 from tollgauge.runtime import bounded_broadcast, run_folder
 from tollgauge.sources.dimensions import read_toll_area
-from tollgauge.sources.trips import RAW_SCHEMAS, standardize, trip_file_glob, union_fleets
+from tollgauge.sources.trips import RAW_SCHEMAS, standardize, trip_file_glob, union_fleets, with_file_month
 from tollgauge.streaming import tables
 
 # Files per micro-batch: large enough that a backlog runs in few batches, small enough
@@ -31,11 +31,14 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def trip_stream(spark: SparkSession, data_dir: str, fleet: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unified trips of one fleet read as a stream of files ``{fleet}_trips*.parquet``."""
+    """Unified trips of one fleet read as a stream of files ``{fleet}_trips*.parquet``.
+
+    Files without a ``source_month`` column take it from their name.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[fleet]).option("basePath", data_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return standardize(reader.parquet(trip_file_glob(data_dir, fleet)), fleet)
+    return standardize(with_file_month(reader.parquet(trip_file_glob(data_dir, fleet))), fleet)
 
 
 def _with_event_time(trips: DataFrame, watermark: str | None) -> DataFrame:
