@@ -124,7 +124,7 @@ c AS (
          coalesce(sum(fare_amount) FILTER (WHERE source_month = '2023-12'), 0) AS f2
   FROM src GROUP BY taxi_type, d
 )
-SELECT taxi_type, make_date(2025, 12, CAST(d AS INT)) AS date, 0.3 * n2 + 0.7 * n1 AS imputed_trips,
+SELECT taxi_type, make_date(2025, 12, CAST(d AS INT)) AS date, CAST(0.3 * n2 + 0.7 * n1 AS DOUBLE) AS imputed_trips,
        0.3 * f2 + 0.7 * f1 AS imputed_fare, true AS is_imputed
 FROM c WHERE taxi_type IN (SELECT taxi_type FROM missing)
 """
