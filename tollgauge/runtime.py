@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "") or ""
     if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tollgauge-")
         spark.conf.set(OUTPUT_DIR_CONF, root)
@@ -40,8 +41,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: reuse the cluster setting when present."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint`` usable: reuse the cluster setting when present.
+
+    A session without a local SparkContext (Spark Connect) relies on the server's
+    ``spark.checkpoint.dir``.
+    """
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        return
     if sc.getCheckpointDir():
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
