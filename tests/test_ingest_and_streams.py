@@ -121,3 +121,12 @@ def test_stream_takes_month_from_file_name(spark, tmp_path):
     got = jobs.incremental_ingest(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert sorted((r.taxi_type, r.source_month, r.n_rows, r.n_ghost) for r in got) == [
         ("yellow", "2025-03", 2, 1), ("yellow", "2025-04", 2, 1)]
+
+
+def test_ingest_with_salted_write(spark, sf001):
+    import glob
+    out = tempfile.mkdtemp(prefix="salted-")
+    got = ingest.ingest_clean_trips(spark, sf001, out, files_per_partition=3)
+    assert_same(got, duck(sf001, ghosts.SPLIT_COUNTS_SQL))
+    for part in glob.glob(os.path.join(out, "trip_set=*", "taxi_type=*", "source_month=*")):
+        assert 1 <= len(glob.glob(os.path.join(part, "*.parquet"))) <= 3

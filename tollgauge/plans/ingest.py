@@ -28,13 +28,25 @@ def with_trip_set(flagged: DataFrame) -> DataFrame:
     )
 
 
-def write_trip_sets(flagged: DataFrame, out_dir: str, extra_partitions: list[str] | None = None) -> None:
-    """Write clean and ghost rows (flags included) under ``out_dir`` in one job."""
+def write_trip_sets(
+    flagged: DataFrame, out_dir: str, extra_partitions: list[str] | None = None,
+    files_per_partition: int | None = None,
+) -> None:
+    """Write clean and ghost rows (flags included) under ``out_dir`` in one job.
+
+    By default there is no shuffle before the write: input splits follow the monthly
+    files, so each task writes a few partitions.  When splits mix many months,
+    ``files_per_partition`` shuffles rows on the partition columns plus a salt of
+    that many values: each partition gets at most that many files, and a hot month is
+    written by as many tasks rather than one.
+    """
     parts = PARTITIONS + (extra_partitions or [])
-    # No shuffle before the write: input splits already follow the monthly files, and
-    # hashing on a few partition values would put a whole fleet-month in one task.
+    out = with_trip_set(flagged)
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(files_per_partition))
+        out = out.repartition(*[F.col(c) for c in parts], salt)
     (
-        with_trip_set(flagged)
+        out
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -61,12 +73,13 @@ def partition_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingest_clean_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: AuditConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_partition: int | None = None,
+    cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ingest every trip file of both fleets; returns the per fleet-month split counts."""
     out_dir = out_dir or run_folder(spark, "ingest_clean_trips")
     flagged = ghosts.with_ghost_flags(read_all_trips(spark, data_dir), cfg)
-    write_trip_sets(flagged, out_dir)
+    write_trip_sets(flagged, out_dir, files_per_partition=files_per_partition)
     return partition_counts(spark, out_dir)
 
 
