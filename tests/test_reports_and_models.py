@@ -196,3 +196,11 @@ def test_entering_leakage_top_zones(spark, sf001):
     """)
     assert [(t.location_id, t.missing_count) for t in r.top3_missing_locations] == list(zip(want.id, want.n))
     assert [t.rank for t in r.top3_missing_locations] == list(range(1, len(want) + 1))
+
+
+def test_weather_ingest_recovers_from_a_half_written_version(spark, sf001):
+    table = tempfile.mkdtemp(prefix="weather-retry-")
+    # A failed attempt that got as far as the quarantine table of version 1.
+    spark.range(1).write.parquet(os.path.join(table, "quarantine", "v=1"))
+    rows = weather.weather_ingest(spark, sf001, table).count()
+    assert rows > 0 and spark.read.parquet(os.path.join(table, "daily")).select("v").distinct().count() == 1

@@ -59,8 +59,10 @@ def weather_ingest(
     table_dir = table_dir or run_folder(spark, "weather_ingest")
     existing, version = _latest_version(spark, table_dir)
     merged, failed = merge_weather(existing, read_weather_payloads(spark, data_dir))
-    sinks.write_parquet(failed, f"{table_dir}/quarantine/v={version + 1}")
-    saved = sinks.write_parquet(merged, f"{table_dir}/daily/v={version + 1}")
+    # Version N+1 is only read once its daily table is committed, so a rerun after a
+    # failure may overwrite whatever a failed attempt left under that number.
+    sinks.write_parquet(failed, f"{table_dir}/quarantine/v={version + 1}", mode="overwrite")
+    saved = sinks.write_parquet(merged, f"{table_dir}/daily/v={version + 1}", mode="overwrite")
     return saved.drop("fetched_at")
 
 

@@ -63,7 +63,10 @@ def committed_months(spark: SparkSession, ledger_dir: str, before_batch: int) ->
     return ledger.filter(F.col("batch_id") < before_batch).select("taxi_type", "source_month").distinct()
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> None:
+def ingest_batch(
+    batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig = DEFAULT_CONFIG,
+    files_per_partition: int | None = None,
+) -> None:
     """Process one micro-batch of new trip files.
 
     Fleet-months committed by an earlier batch are skipped.  The batch's clean and
@@ -79,7 +82,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig
         bounded_broadcast(done, cfg.max_broadcast_rows), ["taxi_type", "source_month"], "left_anti"
     )
     flagged = ghosts.with_ghost_flags(new, cfg).withColumn("batch_id", F.lit(batch_id))
-    write_trip_sets(flagged, trips_dir, extra_partitions=["batch_id"])
+    write_trip_sets(flagged, trips_dir, extra_partitions=["batch_id"], files_per_partition=files_per_partition)
     # The batch's fleet-months come from the batch itself (two narrow columns of its
     # files), so committing costs the same however many batches came before.
     months = new.select("taxi_type", "source_month").distinct()
@@ -91,6 +94,7 @@ def incremental_ingest(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    files_per_partition: int | None = None,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ingest trip files not yet processed; returns per fleet-month split counts.
@@ -103,7 +107,9 @@ def incremental_ingest(
         trip_stream(spark, data_dir, "yellow", max_files_per_trigger),
         trip_stream(spark, data_dir, "green", max_files_per_trigger),
     )
-    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir, cfg))
+    writer = stream.writeStream.foreachBatch(
+        lambda df, bid: ingest_batch(df, bid, out_dir, cfg, files_per_partition)
+    )
     _run(writer, f"{out_dir}/checkpoint")
     try:
         return partition_counts(spark, f"{out_dir}/trips").select("taxi_type", "source_month", "n_rows", "n_clean", "n_ghost")
