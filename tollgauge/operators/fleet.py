@@ -128,6 +128,7 @@ def month_coverage(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    # At most one count per fleet and month of the requested range: bounded by the grid.
     return grid.join(F.broadcast(counts), ["taxi_type", "source_month"], "left").select(
         "taxi_type", "source_month", n.alias("n_trips"), (n > 0).alias("is_present")
     )
@@ -164,6 +165,7 @@ def impute_missing_month(trips: DataFrame, target_month: str = "2025-12", cfg: A
     w1, w2 = F.lit(cfg.impute_weight_one_year), F.lit(cfg.impute_weight_two_years)
     first_day = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     return (
+        # At most one row per fleet named in the parameters.
         daily.join(F.broadcast(missing), "taxi_type", "left_semi")
         .filter(F.col("day") <= F.dayofmonth(F.last_day(first_day)))
         .select(

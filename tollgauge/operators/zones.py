@@ -22,9 +22,9 @@ CONGESTION_ZONE = "Congestion Zone"
 OTHER_ZONE = "Other"
 
 
-def congestion_zones(lookup: DataFrame, toll_area: DataFrame) -> DataFrame:
+def congestion_zones(lookup: DataFrame, toll_area: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lookup rows whose id is in the toll area."""
-    return lookup.join(F.broadcast(zone_ids(toll_area)), "location_id", "left_semi")
+    return lookup.join(bounded_broadcast(zone_ids(toll_area), cfg.max_broadcast_rows), "location_id", "left_semi")
 
 
 def borough_zones(lookup: DataFrame, borough: str = "Central") -> DataFrame:

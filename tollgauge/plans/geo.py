@@ -35,7 +35,8 @@ def _parsed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_zone_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Toll-area outlines as GeoJSON Features, one per line, geometry text kept verbatim."""
     shapes = read_zone_shapes(spark, data_dir).join(
-        F.broadcast(zone_ids(read_toll_area(spark, data_dir))), "location_id", "left_semi"
+        bounded_broadcast(zone_ids(read_toll_area(spark, data_dir)), DEFAULT_CONFIG.max_broadcast_rows),
+        "location_id", "left_semi",
     )
     props = F.to_json(F.struct("location_id", "zone", "borough"))
     feature = F.concat(
