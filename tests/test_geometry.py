@@ -155,3 +155,39 @@ def test_zone_metric_geometry(spark, sf001):
                    GROUP BY 1) c ON c.id = s.location_id
     """)
     assert_same(geo.zone_metric_geometry(spark, sf001), want)
+
+
+def _rect(x0, y0, x1, y1):
+    return [[(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]]
+
+
+def test_relate_random_rectangles_against_interval_arithmetic():
+    import random
+    rnd = random.Random(7)
+    for _ in range(400):
+        a = sorted(rnd.sample(range(8), 2)), sorted(rnd.sample(range(8), 2))
+        b = sorted(rnd.sample(range(8), 2)), sorted(rnd.sample(range(8), 2))
+        (ax0, ax1), (ay0, ay1) = a
+        (bx0, bx1), (by0, by1) = b
+        closed = ax0 <= bx1 and bx0 <= ax1 and ay0 <= by1 and by0 <= ay1
+        overlaps = ax0 < bx1 and bx0 < ax1 and ay0 < by1 and by0 < ay1
+        a_in_b = bx0 < ax0 and ax1 < bx1 and by0 < ay0 and ay1 < by1
+        b_in_a = ax0 < bx0 and bx1 < ax1 and ay0 < by0 and by1 < ay1
+        meets = closed and not a_in_b and not b_in_a
+        got = relate_polygons(_rect(ax0, ay0, ax1, ay1), _rect(bx0, by0, bx1, by1))
+        assert got == (meets, overlaps), (a, b)
+
+
+def test_relate_large_outlines_quickly():
+    import math
+    import time
+    # Made-up outlines sharing a 1500-vertex arc: a half disk and the cap above it.
+    n = 3000
+    arc = [(math.cos(2 * math.pi * k / n) * 1000.0, math.sin(2 * math.pi * k / n) * 1000.0) for k in range(n // 2 + 1)]
+    half_disk = [arc + [arc[0]]]
+    cap = [arc + [(-1000.0, 1500.0), (1000.0, 1500.0), arc[0]]]
+    shifted = [[(x, y - 1.0) for x, y in cap[0]]]
+    t = time.perf_counter()
+    assert relate_polygons(half_disk, cap) == (True, False)
+    assert relate_polygons(half_disk, shifted) == (True, True)
+    assert time.perf_counter() - t < 60
