@@ -191,3 +191,12 @@ def test_relate_large_outlines_quickly():
     assert relate_polygons(half_disk, cap) == (True, False)
     assert relate_polygons(half_disk, shifted) == (True, True)
     assert time.perf_counter() - t < 60
+
+
+def test_export_writes_one_feature_per_line(spark, sf001, tmp_path):
+    import glob as _glob
+    out = geo.export_zone_geojson(spark, sf001, str(tmp_path))
+    lines = [line for f in _glob.glob(str(tmp_path / "congestion_zones.geojsonl" / "part-*")) for line in open(f)]
+    assert len(lines) == out.count()
+    assert sorted(json.loads(line)["properties"]["location_id"] for line in lines) == sorted(
+        r.location_id for r in out.collect())
