@@ -47,3 +47,17 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001, capsys):
 def test_python_only_in_the_polygon_test(spark, sf001, capsys):
     text = plan_text(geo.bordering_zones(spark, sf001), capsys)
     assert "ArrowEvalPython" in text
+
+
+def test_broadcast_only_within_the_checked_bound(spark, capsys):
+    from tollgauge.runtime import bounded_broadcast
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.range(20).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan_text(facts.join(bounded_broadcast(dim, 50), "k"), capsys)
+        beyond = plan_text(facts.join(bounded_broadcast(dim.filter("k >= 0"), 5), "k"), capsys)
+        assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
