@@ -129,9 +129,11 @@ def test_approx_distinct_pairs_within_five_percent(spark, request, which):
         assert abs(r.approx_pairs - k) <= 0.05 * k
 
 
-def test_speed_quantiles_within_rank_error(spark, sf001):
-    valid = duck(sf001, speed.VALID_SPEED_TRIPS_SQL)
-    got = speed.approx_speed_quantiles(spark, sf001).collect()
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_speed_quantiles_within_rank_error(spark, request, which):
+    d = request.getfixturevalue(which)
+    valid = duck(d, speed.VALID_SPEED_TRIPS_SQL)
+    got = speed.approx_speed_quantiles(spark, d).collect()
     assert sorted(r.hour for r in got) == sorted(valid.hour.unique())
     for r in got:
         s = np.sort(valid[valid.hour == r.hour].speed_mph.to_numpy())
