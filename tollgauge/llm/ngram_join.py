@@ -95,14 +95,15 @@ def _prefixes(n: int, percent: int, frequency):
     return run
 
 
-def _segments(n: int, frequency, pivots: np.ndarray):
-    """Each set cut at the pivots of the global order, one row per document and fragment."""
+def _segments(n: int, frequency, pivots: np.ndarray, fragments: int):
+    """Each set cut at the pivots of the global order, one row per document and fragment, for the first fragments."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, at, values in shingle_sets(batch["text"], n):
-                fragments = np.searchsorted(pivots, frequency.value[_slot(values)], side="right")
+                fragment = np.searchsorted(pivots, frequency.value[_slot(values)], side="right")
                 owners = np.repeat(np.arange(len(at) - 1), np.diff(at))
-                cells = owners * (len(pivots) + 1) + fragments
+                values, owners, fragment = (x[fragment < fragments] for x in (values, owners, fragment))
+                cells = owners * (len(pivots) + 1) + fragment
                 order = np.argsort(cells, kind="stable")
                 used, starts = np.unique(cells[order], return_index=True)
                 offsets = pa.array(np.append(starts, len(values)), pa.int32())
@@ -140,36 +141,56 @@ def _block_links(percent: int):
     return run
 
 
-def _family_links(space: Workspace, shared: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Links among classes that meet on common n-grams."""
-    hubs = shared.filter(F.col("holders") > COMMON)
-    family = components(space, hubs.select(F.col("doc_id").alias("u"), F.col("hub").alias("v")), "families")
-    family = space.save(family, "family")
-    placed = deal_blocks(family.withColumnRenamed("node", "doc_id"), ["component"], "doc_id", BLOCK)
+def _families(space: Workspace, shared: DataFrame) -> DataFrame:
+    """Classes that meet on common n-grams, directly or through others: ``doc_id, component``."""
+    hubs = shared.filter(F.col("holders") > COMMON).select(F.col("doc_id").alias("u"), F.col("hub").alias("v"))
+    return space.save(components(space, hubs, "families").withColumnRenamed("node", "doc_id"), "family")
+
+
+def _family_links(family: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Links within families, a spanning forest for each pair of blocks."""
+    placed = deal_blocks(family, ["component"], "doc_id", BLOCK)
     return (
         segments.join(placed, "doc_id").groupBy("component", "low", "high")
         .applyInArrow(_block_links(percent), "u long, v long")
     )
 
 
-def _pair_links(shared: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Links among classes that meet on rare n-grams: overlaps joined per fragment and summed per pair."""
+def _pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that meet on rare n-grams and may overlap enough, with the sum of their sizes."""
     rare = shared.filter(F.col("holders") <= COMMON)
     a, b = rare.alias("a"), rare.alias("b")
     # What can still overlap from the first shared n-gram on bounds the overlap of the pair.
     most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    need = percent * (F.col("a.size") + F.col("b.size"))
-    pairs = (
+    sizes = F.col("a.size") + F.col("b.size")
+    return (
         a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-               & ((100 + percent) * most >= need))
-        .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"), need.alias("need")).distinct()
+               & ((100 + percent) * most >= percent * sizes))
+        .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"), sizes.alias("sizes")).distinct()
     )
+
+
+def _may_link(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sets differ little enough within the first fragment to link at all."""
+    left = segments.select(F.col("doc_id").alias("u"), F.col("grams").alias("left"))
+    right = segments.select(F.col("doc_id").alias("v"), F.col("grams").alias("right"))
+    none = F.array().cast("array<long>")
+    left_grams, right_grams = F.coalesce("left", none), F.coalesce("right", none)
+    differ = F.size(left_grams) + F.size(right_grams) - 2 * F.size(F.array_intersect(left_grams, right_grams))
+    return (
+        pairs.join(left, "u", "left").join(right, "v", "left")
+        .filter((100 + percent) * differ <= (100 - percent) * F.col("sizes")).select("u", "v", "sizes")
+    )
+
+
+def _pair_links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """Pairs that overlap enough: overlaps joined per fragment and summed per pair."""
     left = segments.select(F.col("doc_id").alias("u"), "fragment", F.col("grams").alias("left"))
     right = segments.select(F.col("doc_id").alias("v"), "fragment", F.col("grams").alias("right"))
     return (
         pairs.join(left, "u").join(right, ["v", "fragment"])
-        .groupBy("u", "v", "need").agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("overlap"))
-        .filter((100 + percent) * F.col("overlap") >= F.col("need")).select("u", "v")
+        .groupBy("u", "v", "sizes").agg(F.sum(F.size(F.array_intersect("left", "right"))).alias("overlap"))
+        .filter((100 + percent) * F.col("overlap") >= percent * F.col("sizes")).select("u", "v")
     )
 
 
@@ -207,11 +228,18 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     shared = space.save(prefixes.join(holders.filter("holders > 1"), "gram"), "shared")
     space.drop("prefixes")
 
-    wanted = bounded_broadcast(shared.select("doc_id").distinct(), BROADCAST_ROWS)
-    segments = space.save(
-        docs.join(wanted, "doc_id", "left_semi")
-        .mapInArrow(_segments(n, frequency, pivots), "doc_id long, fragment int, grams array<long>"), "segments")
-    links = _pair_links(shared, segments, percent).unionByName(_family_links(space, shared, segments, percent))
+    def segments(ids: DataFrame, fragments: int, name: str) -> DataFrame:
+        wanted = bounded_broadcast(space.save(ids.distinct(), f"{name}_ids"), BROADCAST_ROWS)
+        cut = _segments(n, frequency, pivots, fragments)
+        return space.save(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
+            cut, "doc_id long, fragment int, grams array<long>"), name)
+
+    # The first fragment rules out most pairs, so that few whole sets have to move.
+    ends = lambda pairs: pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))
+    family, pairs = _families(space, shared), space.save(_pairs(shared, percent), "pairs")
+    pairs = space.save(_may_link(pairs, segments(ends(pairs), 1, "first_segments"), percent), "close_pairs")
+    whole = segments(ends(pairs).unionByName(family.select("doc_id")), FRAGMENTS, "segments")
+    links = _pair_links(pairs, whole, percent).unionByName(_family_links(family, whole, percent))
     groups = components(space, links).select(F.col("node").alias("class_id"), "component")
     named = classes.join(groups, "class_id", "left").select(
         "n_shingles", "d1", "d2", F.coalesce("component", "class_id").alias("component_id"))
