@@ -84,12 +84,55 @@ def test_ingest_batch_replay_is_idempotent(spark, sf001):
     out = tempfile.mkdtemp(prefix="replay-")
     from tollgauge.sources.trips import read_all_trips
     batch = read_all_trips(spark, sf001).filter(F.col("source_month") == "2024-06")
+    rows = batch.count()
+    total = lambda: spark.read.parquet(f"{out}/trips").count()
     jobs.ingest_batch(batch, 0, out)
     jobs.ingest_batch(batch, 0, out)  # the same batch again, as after a crash before commit
-    jobs.ingest_batch(batch, 1, out)  # a later batch with an already committed month
-    counts = ingest.partition_counts(spark, f"{out}/trips").collect()
-    want = batch.groupBy("taxi_type").count().collect()
-    assert sorted((r.taxi_type, r.n_rows) for r in counts) == sorted((r.taxi_type, r["count"]) for r in want)
+    assert total() == rows
+    jobs.ingest_batch(batch, 1, out)  # more files of the month in a later batch of the same run
+    assert total() == 2 * rows
+    jobs.finish_run(spark, out)
+    jobs.ingest_batch(batch, 2, out)  # a later run skips the finished month
+    assert total() == 2 * rows
+
+
+@pytest.mark.parametrize("files", [2, 1000])
+def test_months_spread_over_files_and_batches(spark, sf001, files, monkeypatch):
+    src, out = tempfile.mkdtemp(prefix="mixed-"), tempfile.mkdtemp(prefix="spread-")
+    for fleet in ("yellow", "green"):
+        trips = spark.read.parquet(os.path.join(sf001, f"{fleet}_trips.parquet"))
+        trips.repartition(6).write.parquet(os.path.join(src, f"{fleet}_trips.parquet"))
+    if files == 2:  # the first attempt stops after a batch; the restart completes it
+        whole = jobs.ingest_batch
+
+        def stopped(batch, batch_id, *args):
+            if batch_id == 1:
+                raise RuntimeError("stopped for the test")
+            whole(batch, batch_id, *args)
+        monkeypatch.setattr(jobs, "ingest_batch", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            jobs.incremental_ingest(spark, src, out, files)
+        monkeypatch.setattr(jobs, "ingest_batch", whole)
+    assert_same(jobs.incremental_ingest(spark, src, out, files), duck(sf001, ghosts.SPLIT_COUNTS_SQL))
+
+
+def test_corrected_rerun_replaces_whole_months(spark, sf001):
+    src, out = tempfile.mkdtemp(prefix="fixed-"), tempfile.mkdtemp(prefix="rerun-")
+    for fleet in ("yellow", "green"):  # the same trips, corrected so that none is a ghost
+        trips = spark.read.parquet(os.path.join(sf001, f"{fleet}_trips.parquet"))
+        trips.withColumn("trip_distance", F.lit(None).cast("double")).withColumn("fare_amount", F.lit(1.0)).write.parquet(
+            os.path.join(src, f"{fleet}_trips.parquet"))
+    rows = ingest.ingest_clean_trips(spark, sf001, out).agg(F.sum("n_rows")).first()[0]
+    again = ingest.ingest_clean_trips(spark, src, out).agg(F.sum("n_rows"), F.sum("n_ghost")).first()
+    assert tuple(again) == (rows, 0)
+    assert ingest.read_trip_set(spark, out, "ghost").count() == 0
+
+
+def test_batch_jobs_read_monthly_files(spark, sf001, monthly_files):
+    from tollgauge.plans import compliance, fleet
+    src, _ = monthly_files
+    assert_same(compliance.leakage_summary(spark, src), duck(sf001, compliance.LEAKAGE_SUMMARY_SQL))
+    assert_same(fleet.monthly_fleet_share(spark, src), duck(sf001, fleet.MONTHLY_FLEET_SHARE_SQL))
 
 
 def test_incremental_equals_batch_on_single_files(spark, odd):
@@ -123,10 +166,12 @@ def test_stream_takes_month_from_file_name(spark, tmp_path):
         ("yellow", "2025-03", 2, 1), ("yellow", "2025-04", 2, 1)]
 
 
-def test_ingest_with_salted_write(spark, sf001):
+def test_mixed_input_gives_few_files(spark, sf001):
     import glob
-    out = tempfile.mkdtemp(prefix="salted-")
-    got = ingest.ingest_clean_trips(spark, sf001, out, files_per_partition=3)
-    assert_same(got, duck(sf001, ghosts.SPLIT_COUNTS_SQL))
-    for part in glob.glob(os.path.join(out, "trip_set=*", "taxi_type=*", "source_month=*")):
-        assert 1 <= len(glob.glob(os.path.join(part, "*.parquet"))) <= 3
+    src, out = tempfile.mkdtemp(prefix="mixed-"), tempfile.mkdtemp(prefix="files-")
+    for fleet in ("yellow", "green"):
+        trips = spark.read.parquet(os.path.join(sf001, f"{fleet}_trips.parquet"))
+        trips.repartition(12).write.parquet(os.path.join(src, f"{fleet}_trips.parquet"))
+    assert_same(ingest.ingest_clean_trips(spark, src, out), duck(sf001, ghosts.SPLIT_COUNTS_SQL))
+    for part in glob.glob(os.path.join(out, "run=*", "trip_set=*", "taxi_type=*", "source_month=*")):
+        assert len(glob.glob(os.path.join(part, "*.parquet"))) <= 2

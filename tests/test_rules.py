@@ -253,7 +253,7 @@ def test_job_parameters(spark, sf001):
 def test_monthly_files_take_the_month_from_their_name(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
-    from tollgauge.sources.trips import read_monthly_files, standardize
+    from tollgauge.sources.trips import read_raw_trips, standardize
     # Made-up monthly files without a source_month column, one stray pickup included.
     for month, pickups in (("2025-01", [dt.datetime(2025, 1, 5, 8), dt.datetime(2024, 12, 31, 23)]),
                            ("2025-02", [dt.datetime(2025, 2, 1, 9)])):
@@ -263,7 +263,7 @@ def test_monthly_files_take_the_month_from_their_name(spark, tmp_path):
             "PULocationID": pa.array([4] * len(pickups), pa.int32()),
         })
         pq.write_table(table, tmp_path / f"yellow_tripdata_{month}.parquet")
-    raw = read_monthly_files(spark, str(tmp_path / "yellow_tripdata_*.parquet"), "yellow", year="2025")
+    raw = read_raw_trips(spark, str(tmp_path / "yellow_tripdata_*.parquet"), "yellow", year="2025")
     got = sorted((r.source_month, r.pickup_datetime) for r in standardize(raw, "yellow").collect())
     assert got == [("2025-01", dt.datetime(2024, 12, 31, 23)), ("2025-01", dt.datetime(2025, 1, 5, 8)),
                    ("2025-02", dt.datetime(2025, 2, 1, 9))]

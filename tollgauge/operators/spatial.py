@@ -156,8 +156,7 @@ def touch_edges(relations: DataFrame) -> DataFrame:
 
 
 def rings(
-    all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_steps: int = 10_000,
-    max_rows: int = 1_000_000,
+    all_ids: DataFrame, zone_set: DataFrame, relations: DataFrame, max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Touching steps from the zone set to every id (NULL when unreachable).
 
@@ -177,10 +176,11 @@ def rings(
     edges = touch_edges(relations).join(ids, "location_id", "left_semi").checkpoint()
     small = ids.count() <= max_rows and edges.count() <= max_rows
     bc = F.broadcast if small else (lambda d: d)
-    ring0 = ids.join(bc(zone_set.select("location_id")), "location_id", "left_semi").withColumn("ring", F.lit(0))
+    zone_set = bounded_broadcast(zone_set.select("location_id"), max_rows)
+    ring0 = ids.join(zone_set, "location_id", "left_semi").withColumn("ring", F.lit(0))
     seen = ring0.checkpoint()
     step = 0
-    while step < max_steps:
+    while True:
         added = (
             seen.filter(F.col("ring") == step)
             .join(bc(edges), "location_id")

@@ -53,19 +53,23 @@ def weather_summary(weather: DataFrame, rainy_mm: float = 1.0) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``_daily`` (parsed ``daily`` object or NULL) and ``is_usable``.
 
-    A usable response has status 200 and a JSON body with a ``daily`` object.
+    A usable response has status 200 and a JSON body whose ``daily`` object has a ``time`` array.
     """
     parsed = F.from_json(F.col("body"), DAILY_SCHEMA, {"mode": "PERMISSIVE"})
     return payloads.withColumn(
         "_daily", F.when(F.col("http_status") == 200, parsed.getField("daily"))
-    ).withColumn("is_usable", F.col("_daily").isNotNull())
+    ).withColumn("is_usable", F.col("_daily.time").isNotNull())
 
 
 def flatten_daily(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per usable response and array position, with renamed daily values."""
+    """One row per usable response and array position, with renamed daily values.
+
+    An array that the response lacks gives NULL values.
+    """
+    none = F.array().cast("array<double>")
     zipped = F.arrays_zip(
         F.col("_daily.time").alias("time"),
-        *[F.col(f"_daily.{src}").alias(src) for src, _ in DAILY_FIELDS],
+        *[F.coalesce(F.col(f"_daily.{src}"), none).alias(src) for src, _ in DAILY_FIELDS],
     )
     return (
         parsed.filter("is_usable")

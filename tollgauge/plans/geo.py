@@ -38,7 +38,7 @@ def export_zone_geojson(spark: SparkSession, data_dir: str, out_dir: str | None
         bounded_broadcast(zone_ids(read_toll_area(spark, data_dir)), DEFAULT_CONFIG.max_broadcast_rows),
         "location_id", "left_semi",
     )
-    props = F.to_json(F.struct("location_id", "zone", "borough"))
+    props = F.to_json(F.struct("location_id", "zone", "borough"), {"ignoreNullFields": "false"})
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'), F.col("geometry"), F.lit(',"properties":'), props, F.lit("}")
     )

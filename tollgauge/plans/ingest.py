@@ -2,16 +2,18 @@
 trips and the ghost audit log partitioned by fleet and file month.
 
 Both tables come from one pass over the input: a single write partitioned by
-``trip_set`` (``clean`` or ``ghost``), ``taxi_type`` and ``source_month`` lays out
-``<out>/trip_set=clean/...`` (the clean table) and ``<out>/trip_set=ghost/...`` (the
-audit log) and commits them together.  Dynamic partition overwrite makes a rerun
-replace exactly the partitions it rewrites, so it never adds rows; any failed write
-raises and fails the job.
+``run``, ``trip_set`` (``clean`` or ``ghost``), ``taxi_type`` and ``source_month`` commits
+them together. Every run writes a folder of its own, and readers take each fleet-month
+from the newest run that has it. A rerun thus replaces a fleet-month as a whole, also when
+it no longer has ghost trips; any failed write raises and fails the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
@@ -28,43 +30,41 @@ def with_trip_set(flagged: DataFrame) -> DataFrame:
     )
 
 
-def write_trip_sets(
-    flagged: DataFrame, out_dir: str, extra_partitions: list[str] | None = None,
-    files_per_partition: int | None = None,
-) -> None:
+def write_trip_sets(flagged: DataFrame, out_dir: str, rebalance: bool = True) -> None:
     """Write clean and ghost rows (flags included) under ``out_dir`` in one job.
 
-    By default there is no shuffle before the write: input splits follow the monthly
-    files, so each task writes a few partitions.  When splits mix many months,
-    ``files_per_partition`` shuffles rows on the partition columns plus a salt of
-    that many values: each partition gets at most that many files, and a hot month is
-    written by as many tasks rather than one.
+    ``rebalance`` shuffles rows by partition first, so that each partition gets few files
+    however the input splits mix months; Spark divides a hot month among several tasks.
     """
-    parts = PARTITIONS + (extra_partitions or [])
     out = with_trip_set(flagged)
-    if files_per_partition:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(files_per_partition))
-        out = out.repartition(*[F.col(c) for c in parts], salt)
-    (
-        out
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(out_dir)
-    )
+    if rebalance:
+        out = out.hint("rebalance", *PARTITIONS)
+    out.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(out_dir)
+
+
+def write_run(flagged: DataFrame, out_dir: str, rebalance: bool = True) -> None:
+    """Write trips as the newest run under ``out_dir``."""
+    write_trip_sets(flagged, f"{out_dir}/run={time.time_ns() // 1000}", rebalance)
+
+
+def current_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Clean and ghost trips, each fleet-month from the newest run that wrote it."""
+    written = spark.read.parquet(out_dir)
+    newest = written.groupBy("taxi_type", "source_month").agg(F.max("run").alias("run")).alias("n")
+    same = [F.col(f"w.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("run", "taxi_type", "source_month")]
+    return written.alias("w").join(newest, reduce(Column.__and__, same), "left_semi")
 
 
 def read_trip_set(spark: SparkSession, out_dir: str, trip_set: str) -> DataFrame:
-    """The clean table or the ghost audit log written by ``write_trip_sets``."""
-    return spark.read.parquet(f"{out_dir}/trip_set={trip_set}")
+    """The clean table or the ghost audit log of ``ingest_clean_trips``."""
+    return current_trips(spark, out_dir).filter(F.col("trip_set") == trip_set)
 
 
-def partition_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """n_rows, n_clean and n_ghost per fleet and month, from the written tables.
+def partition_counts(written: DataFrame) -> DataFrame:
+    """n_rows, n_clean and n_ghost per fleet and month of written trips.
 
     Only partition values and row counts are needed, so Parquet footers answer it.
     """
-    written = spark.read.parquet(out_dir)
     return written.groupBy("taxi_type", "source_month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("trip_set") == "clean").alias("n_clean"),
@@ -73,14 +73,14 @@ def partition_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingest_clean_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_partition: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rebalance: bool = True,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ingest every trip file of both fleets; returns the per fleet-month split counts."""
     out_dir = out_dir or run_folder(spark, "ingest_clean_trips")
     flagged = ghosts.with_ghost_flags(read_all_trips(spark, data_dir), cfg)
-    write_trip_sets(flagged, out_dir, files_per_partition=files_per_partition)
-    return partition_counts(spark, out_dir)
+    write_run(flagged, out_dir, rebalance)
+    return partition_counts(current_trips(spark, out_dir))
 
 
 def audit_one_month(
@@ -98,7 +98,7 @@ def audit_one_month(
     out_dir = out_dir or run_folder(spark, f"audit_{fleet}_{source_month}")
     trips = read_trips(spark, data_dir, fleet).filter(F.col("source_month") == source_month)
     flagged = ghosts.with_ghost_flags(trips, cfg)
-    write_trip_sets(flagged, out_dir)
+    write_run(flagged, out_dir)
     # A global aggregate yields one row even for a month without data.
     report = ghosts.rule_counts(flagged)
     return report.select(

@@ -9,7 +9,7 @@ from tollgauge.operators import quality as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_zone_lookup_raw
-from tollgauge.sources.trips import read_raw_trips, trip_table_path
+from tollgauge.sources.trips import read_raw_trips, trip_file_glob
 
 
 def trip_quality_report(
@@ -18,7 +18,7 @@ def trip_quality_report(
     """Validation counts per fleet and file month, written as a Parquet table."""
     known = ops.known_zone_ids(read_zone_lookup_raw(spark, data_dir))
     parts = [
-        ops.quality_counts(read_raw_trips(spark, trip_table_path(data_dir, fleet), fleet), fleet, known, cfg)
+        ops.quality_counts(read_raw_trips(spark, trip_file_glob(data_dir, fleet), fleet), fleet, known, cfg)
         for fleet in ("yellow", "green")
     ]
     report = parts[0].unionByName(parts[1])

@@ -6,18 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.trips import (
-    clean_nan, read_all_trips, read_raw_trips, standardize, trip_table_path,
+    clean_nan, read_all_trips, read_raw_trips, standardize, trip_file_glob,
 )
 
 
 def scan_trips(spark: SparkSession, data_dir: str, year: str = "2025", fleet: str = "yellow") -> DataFrame:
     """Raw trip rows of one fleet's files of ``year`` (by file month), NaN as NULL."""
-    return clean_nan(read_raw_trips(spark, trip_table_path(data_dir, fleet), fleet, year))
+    return clean_nan(read_raw_trips(spark, trip_file_glob(data_dir, fleet), fleet, year))
 
 
 def standardize_trips(spark: SparkSession, data_dir: str, fleet: str = "green") -> DataFrame:
     """One fleet's raw trips mapped onto the unified trip schema."""
-    return standardize(read_raw_trips(spark, trip_table_path(data_dir, fleet), fleet), fleet)
+    return standardize(read_raw_trips(spark, trip_file_glob(data_dir, fleet), fleet), fleet)
 
 
 def union_fleets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ _AS_MULTI = T.StructType([T.StructField("type", T.StringType()), T.StructField("
 
 
 def _well_formed(multi):
-    """Every polygon has rings, every ring points, every point two or more numbers."""
+    """Every polygon has rings, every ring points, every point two or more finite numbers."""
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # NaN is greater than infinity
     return (F.size(multi) > 0) & F.forall(
         multi,
         lambda poly: (F.size(poly) > 0) & F.forall(
-            poly, lambda ring: (F.size(ring) > 0) & F.forall(ring, lambda pt: F.size(pt) >= 2)
+            poly, lambda ring: (F.size(ring) > 0) & F.forall(ring, lambda pt: (F.size(pt) >= 2) & F.forall(pt, finite))
         ),
     )
 

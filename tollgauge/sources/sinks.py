@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> DataFrame:
     """Write a headed CSV; ``single_file`` for results bounded by construction."""
     out = df.coalesce(1) if single_file else df
-    # Text is written and read back exactly, blanks at either end included.
-    opts = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    # Text is written and read back exactly: blanks at either end, quotes and line breaks included.
+    # NULL is written as \\N, so that it differs from empty text.
+    opts = {
+        "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
+        "emptyValue": "", "escape": '"', "multiLine": True, "lineSep": "\n",
+    }
     out.write.mode(mode).options(**opts).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**opts).csv(path)
 

@@ -91,12 +91,8 @@ UNIFIED_COLUMNS = [f.name for f in UNIFIED_SCHEMA.fields]
 _MONEY_AND_DISTANCE = ["trip_distance", "fare_amount", "total_amount", "tip_amount", "congestion_surcharge"]
 
 
-def trip_table_path(data_dir: str, fleet: str) -> str:
-    return f"{data_dir.rstrip('/')}/{fleet}_trips.parquet"
-
-
 def trip_file_glob(data_dir: str, fleet: str) -> str:
-    """Pattern that matches a fleet's trip files, for file-stream sources."""
+    """Pattern that matches a fleet's trip files: one table, or one file per month."""
     return f"{data_dir.rstrip('/')}/{fleet}_trips*.parquet"
 
 
@@ -117,15 +113,17 @@ def clean_nan(df: DataFrame) -> DataFrame:
 
 
 def read_raw_trips(spark: SparkSession, path: str, fleet: str, year: str | None = None) -> DataFrame:
-    """Raw trips of one fleet with the declared schema.
+    """Raw trips of one fleet with the declared schema, from one table or a pattern of monthly files.
 
-    ``year`` keeps the files of that year (``source_month`` prefix); the filter is
-    pushed into the Parquet scan.  Pickup times play no part in that choice.
+    ``source_month`` comes from the column, or where that is missing from the ``YYYY-MM`` in
+    the file's name. ``year`` keeps the files of that year; pickup times play no part in
+    that choice. The Parquet scan already skips rows whose column names another year.
     """
     df = spark.read.schema(RAW_SCHEMAS[fleet]).parquet(path)
-    if year is not None:
-        df = df.filter(F.col("source_month").startswith(str(year)))
-    return df
+    month = F.col("source_month")
+    if year is None:
+        return with_file_month(df)
+    return with_file_month(df.filter(month.startswith(str(year)) | month.isNull())).filter(month.startswith(str(year)))
 
 
 def with_file_month(raw: DataFrame) -> DataFrame:
@@ -137,19 +135,6 @@ def with_file_month(raw: DataFrame) -> DataFrame:
     return raw.withColumn("source_month", F.coalesce(F.col("source_month"), F.nullif(from_name, F.lit(""))))
 
 
-def read_monthly_files(spark: SparkSession, pattern: str, fleet: str, year: str | None = None) -> DataFrame:
-    """Raw trips from one file per month, such as ``yellow_tripdata_2025-01.parquet``.
-
-    ``source_month`` is taken from the column when the files carry it, otherwise
-    from the ``YYYY-MM`` in each file's name (``_metadata.file_name``), so files
-    delivered without it join the same analyses.
-    """
-    df = with_file_month(spark.read.schema(RAW_SCHEMAS[fleet]).parquet(pattern))
-    if year is not None:
-        df = df.filter(F.col("source_month").startswith(str(year)))
-    return df
-
-
 def standardize(raw: DataFrame, fleet: str) -> DataFrame:
     """Map one fleet's raw columns onto the unified schema and tag the fleet.
 
@@ -187,8 +172,8 @@ def union_fleets(*frames: DataFrame) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, data_dir: str, fleet: str, year: str | None = None) -> DataFrame:
-    """Unified trips of one fleet from ``{data_dir}/{fleet}_trips.parquet``."""
-    return standardize(read_raw_trips(spark, trip_table_path(data_dir, fleet), fleet, year), fleet)
+    """Unified trips of one fleet from ``{data_dir}/{fleet}_trips*.parquet``."""
+    return standardize(read_raw_trips(spark, trip_file_glob(data_dir, fleet), fleet, year), fleet)
 
 
 def yearly_trips(spark: SparkSession, data_dir: str, fleet: str, cfg) -> DataFrame:

@@ -54,39 +54,43 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- incremental ingest
 
-def committed_months(spark: SparkSession, ledger_dir: str, before_batch: int) -> DataFrame | None:
-    """Fleet-months committed by earlier batches."""
+FLEET_MONTH = ["taxi_type", "source_month"]
+
+
+def _read_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        ledger = spark.read.parquet(ledger_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return ledger.filter(F.col("batch_id") < before_batch).select("taxi_type", "source_month").distinct()
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig = DEFAULT_CONFIG,
-    files_per_partition: int | None = None,
+    batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, rebalance: bool = True,
 ) -> None:
-    """Process one micro-batch of new trip files.
+    """Process one micro-batch of new trip files, reading each file once.
 
-    Fleet-months committed by an earlier batch are skipped.  The batch's clean and
-    ghost rows are written in one job into partitions that carry the batch id, so a
-    replay overwrites exactly what the first attempt wrote.  Only then is the
-    batch's list of fleet-months added to the ledger, which marks it committed.
+    Fleet-months that an earlier run finished are skipped. Those of earlier batches of
+    the same run are not: a month may lie in many files. Clean and ghost rows go to the
+    batch's own folder in one job, which a replay of the batch replaces.
     """
-    spark = batch.sparkSession
-    trips_dir, ledger_dir = f"{out_dir}/trips", f"{out_dir}/ledger"
-    done = committed_months(spark, ledger_dir, batch_id)
-    # One row per committed fleet-month: bounded by the calendar, checked before broadcast.
+    done = _read_written(batch.sparkSession, f"{out_dir}/finished")
+    # One row per finished fleet-month: bounded by the calendar, checked before broadcast.
     new = batch if done is None else batch.join(
-        bounded_broadcast(done, cfg.max_broadcast_rows), ["taxi_type", "source_month"], "left_anti"
+        bounded_broadcast(done.select(*FLEET_MONTH).distinct(), cfg.max_broadcast_rows), FLEET_MONTH, "left_anti"
     )
-    flagged = ghosts.with_ghost_flags(new, cfg).withColumn("batch_id", F.lit(batch_id))
-    write_trip_sets(flagged, trips_dir, extra_partitions=["batch_id"], files_per_partition=files_per_partition)
-    # The batch's fleet-months come from the batch itself (two narrow columns of its
-    # files), so committing costs the same however many batches came before.
-    months = new.select("taxi_type", "source_month").distinct()
-    months.write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
+    write_trip_sets(ghosts.with_ghost_flags(new, cfg), f"{out_dir}/trips/batch_id={batch_id}", rebalance)
+
+
+def finish_run(spark: SparkSession, out_dir: str) -> None:
+    """Commit all fleet-months written so far, so that later runs skip them.
+
+    A run that was stopped has not come here: its restart goes on with the same months.
+    """
+    written = _read_written(spark, f"{out_dir}/trips")
+    if written is not None:
+        last = written.agg(F.max("batch_id")).first()[0]
+        months = written.select(*FLEET_MONTH).distinct()
+        months.write.mode("overwrite").parquet(f"{out_dir}/finished/through={last}")
 
 
 def incremental_ingest(
@@ -94,27 +98,27 @@ def incremental_ingest(
     data_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
-    files_per_partition: int | None = None,
+    rebalance: bool = True,
     cfg: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Ingest trip files not yet processed; returns per fleet-month split counts.
 
     Running it again on the same ``out_dir`` picks up from the checkpoint and only
-    processes files that arrived since.
+    processes files that arrived since. Months that a finished run has ingested stay as
+    they are.
     """
     out_dir = out_dir or run_folder(spark, "incremental_ingest")
     stream = union_fleets(
         trip_stream(spark, data_dir, "yellow", max_files_per_trigger),
         trip_stream(spark, data_dir, "green", max_files_per_trigger),
     )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, out_dir, cfg, files_per_partition)
-    )
+    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir, cfg, rebalance))
     _run(writer, f"{out_dir}/checkpoint")
-    try:
-        return partition_counts(spark, f"{out_dir}/trips").select("taxi_type", "source_month", "n_rows", "n_clean", "n_ghost")
-    except AnalysisException:
+    finish_run(spark, out_dir)
+    written = _read_written(spark, f"{out_dir}/trips")
+    if written is None:
         return spark.createDataFrame([], "taxi_type string, source_month string, n_rows bigint, n_clean bigint, n_ghost bigint")
+    return partition_counts(written)
 
 
 # ---------------------------------------------------------------- daily compliance
