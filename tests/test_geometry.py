@@ -2,10 +2,12 @@ import json
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tollgauge.functions.planar import relate_polygons
 from tollgauge.plans import geo
 from tollgauge.sources.dimensions import read_toll_area, read_zone_shapes
+from tollgauge.sources.geometry import parse_zone_shapes
 
 
 def square(x, y, s=1.0):
@@ -133,7 +135,9 @@ def test_scan_geometry_rejects_bad_text(spark):
     assert sorted(r.feature_id for r in bad.collect()) == [2, 3]
 
 
-def test_export_features(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_export_features(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     out = geo.export_zone_geojson(spark, sf001).collect()
     raw = {r.feature_id: r for r in read_zone_shapes(spark, sf001).collect()}
     toll = {r.location_id for r in read_toll_area(spark, sf001).collect()}
@@ -200,3 +204,33 @@ def test_export_writes_one_feature_per_line(spark, sf001, tmp_path):
     assert len(lines) == out.count()
     assert sorted(json.loads(line)["properties"]["location_id"] for line in lines) == sorted(
         r.location_id for r in out.collect())
+
+
+def test_shapes_with_missing_coordinates_are_set_aside(spark):
+    text = '{"type":"Polygon","coordinates":[[[0,0],[1,%s],[1,1],[0,0]]]}'
+    rows = [(i, i, "z", "b", text % y) for i, y in enumerate(["0", "null", '"NaN"', "1e999"])]
+    shapes = spark.createDataFrame(rows, "feature_id int, location_id int, zone string, borough string, geometry string")
+    good, bad = parse_zone_shapes(shapes)
+    assert [r.feature_id for r in good.collect()] == [0] and bad.count() == 3
+
+
+def test_rings_follow_long_chains(spark):
+    from tollgauge.operators.spatial import rings
+    ids = spark.range(13).select(F.col("id").cast("int").alias("location_id"))
+    pairs = [(a, b, True, False) for i in range(11) for a, b in ((i, i + 1), (i + 1, i))]
+    relations = spark.createDataFrame(pairs, "location_id int, other_id int, meets boolean, overlaps boolean")
+    got = {r.location_id: r.ring for r in rings(ids, ids.filter("location_id = 0"), relations).collect()}
+    assert got == {i: i for i in range(12)} | {12: None}
+
+
+def test_dropoff_change_summary(spark, sf001):
+    zones = geo.dropoff_change(spark, sf001).collect()
+    got = {r.zone_class: r for r in geo.dropoff_change_summary(spark, sf001).collect()}
+    assert set(got) == {z.zone_class for z in zones} | {"all"}
+    for name, row in got.items():
+        own = [z for z in zones if name in ("all", z.zone_class)]
+        before, after = sum(z.n_before for z in own), sum(z.n_after for z in own)
+        known = [z.pct_change for z in own if z.pct_change is not None]
+        assert (row.n_zones, row.n_before, row.n_after) == (len(own), before, after)
+        assert row.total_pct_change == pytest.approx(100 * (after - before) / before)
+        assert row.mean_pct_change == pytest.approx(sum(known) / len(known))

@@ -47,3 +47,20 @@ def test_merge_again_changes_nothing(spark):
     again, _ = merge_weather(merged, _payloads(spark))
     cols = ["station", "date", "precipitation_mm", "temperature_mean_c", "temperature_max_c", "temperature_min_c", "source_request_id"]
     assert sorted(merged.select(cols).collect()) == sorted(again.select(cols).collect())
+
+
+def test_response_without_an_array_is_ingested_or_set_aside(spark):
+    bodies = ['{"daily":{"time":["2025-01-01"],"precipitation_sum":[1.5]}}', '{"daily":{"precipitation_sum":[1.5]}}']
+    rows = [(i, "central", T, 200, body) for i, body in enumerate(bodies)]  # made-up responses
+    payloads = spark.createDataFrame(
+        rows, "request_id long, station string, fetched_at timestamp_ntz, http_status int, body string")
+    merged, failed = merge_weather(None, payloads)
+    assert [(r.precipitation_mm, r.temperature_max_c) for r in merged.collect()] == [(1.5, None)]
+    assert [r.request_id for r in failed.collect()] == [1]
+
+
+def test_csv_results_keep_their_text(spark, tmp_path):
+    from tollgauge.sources.sinks import write_csv
+    texts = ["", None, " a ", 'q"uote', "back\\slash", "two\nlines", "comma,", "\\"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    assert [r.text for r in write_csv(rows, str(tmp_path / "out")).orderBy("id").collect()] == texts

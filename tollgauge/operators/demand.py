@@ -8,7 +8,9 @@ bounded dimension and is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
@@ -163,3 +165,27 @@ def demand_regression_moments(days: DataFrame) -> DataFrame:
     aggs += [F.sum(xs[i] * y).alias(f"xy_{i}") for i in range(k)]
     aggs.append(F.count(F.lit(1)).alias("n"))
     return usable.agg(*aggs)
+
+
+def hourly_zone_demand(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pickups per zone and hour of the week in the periods before and after the toll.
+
+    Averages divide by how often the weekday occurs in each period, since the periods differ.
+    """
+    periods = {"before": (cfg.before_start, cfg.before_end), "after": (cfg.after_start, cfg.after_end)}
+    inside = {name: C.in_period("pickup_datetime", *dates) for name, dates in periods.items()}
+    hour_of_week = F.weekday("pickup_datetime") * 24 + F.hour("pickup_datetime")
+    counts = (
+        trips.filter((inside["before"] | inside["after"]) & F.col("pickup_location_id").isNotNull())
+        .groupBy(F.col("pickup_location_id").alias("zone_id"), hour_of_week.alias("hour_of_week"))
+        .agg(*[F.count_if(rows).alias(f"n_{name}") for name, rows in inside.items()])
+    )
+
+    def average(name: str) -> Column:
+        start, end = periods[name]
+        weekdays = [(start + dt.timedelta(days=i)).weekday() for i in range((end - start).days)]
+        dates = F.array(*[F.lit(weekdays.count(day)) for day in range(7)])
+        return F.col(f"n_{name}") / dates[F.floor(F.col("hour_of_week") / 24).cast("int")]
+
+    out = counts.withColumn("avg_before", average("before")).withColumn("avg_after", average("after"))
+    return out.withColumn("change", F.col("avg_after") - F.col("avg_before"))

@@ -122,6 +122,14 @@ def trip_class_monthly(spark: SparkSession, data_dir: str, cfg: AuditConfig = DE
     return comp.class_counts(classified)
 
 
+def surcharge_by_trip_class(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Surcharge compliance per fleet, file month and class of the trips that touch the toll area."""
+    trips = tollarea.with_toll_flags(read_all_trips(spark, data_dir), read_toll_area(spark, data_dir), cfg)
+    touching = tollarea.classify(trips).filter(F.col("trip_class") != "external")
+    return comp.compliance_by(touching, "taxi_type", "source_month", "trip_class").withColumnsRenamed(
+        {"zone_trips": "n_trips", "paid_trips": "n_paid", "missing_trips": "n_missing"})
+
+
 # DuckDB statements over the raw tables (registered as views under their own names)
 # that state what the jobs above return; the test-suite compares both.
 
@@ -247,3 +255,19 @@ SELECT source_month,
        CAST(count(*) AS BIGINT) AS n_trips, CAST(count(*) FILTER (WHERE s > 0) AS BIGINT) AS n_paid
 FROM t GROUP BY 1, 2
 """
+
+SURCHARGE_BY_TRIP_CLASS_SQL = """
+WITH t AS (
+  SELECT 'yellow' AS taxi_type, source_month, PULocationID AS pu, DOLocationID AS dol, congestion_surcharge AS s FROM yellow_trips
+  UNION ALL
+  SELECT 'green', source_month, PULocationID, DOLocationID, congestion_surcharge FROM green_trips
+), c AS (
+  SELECT taxi_type, source_month, s > 0 AND NOT isnan(s) AS paid,
+         coalesce(pu IN (SELECT location_id FROM toll_area), false) AS p, coalesce(dol IN (SELECT location_id FROM toll_area), false) AS d
+  FROM t
+)
+SELECT taxi_type, source_month, CASE WHEN p AND d THEN 'internal' WHEN d THEN 'entering' ELSE 'exiting' END AS trip_class,
+       CAST(count(*) AS BIGINT) AS n_trips, CAST(count(*) FILTER (WHERE paid) AS BIGINT) AS n_paid,
+       CAST(count(*) - count(*) FILTER (WHERE paid) AS BIGINT) AS n_missing, 100.0 * count(*) FILTER (WHERE paid) / count(*) AS compliance_rate
+FROM c WHERE p OR d GROUP BY ALL
+"""

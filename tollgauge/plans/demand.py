@@ -11,7 +11,7 @@ from tollgauge.operators import demand as ops
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_weather_daily
-from tollgauge.sources.trips import yearly_trips
+from tollgauge.sources.trips import read_trips, yearly_trips
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -176,3 +176,27 @@ SELECT e.correlation, e.elasticity_interpretation, CAST(ad AS DOUBLE) AS avg_tri
        w.month_name AS wettest_month, w.precipitation_mm AS wettest_month_precipitation_mm
 FROM e CROSS JOIN s LEFT JOIN w ON true
 """
+
+
+def hourly_zone_demand(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Yellow pickups per zone and hour of the week before and after the toll: where and when demand moved."""
+    return ops.hourly_zone_demand(read_trips(spark, data_dir, "yellow"), cfg)
+
+
+HOURLY_ZONE_DEMAND_SQL = """
+WITH d AS (
+  SELECT CAST(x AS DATE) AS day, (isodow(x) - 1) AS wd, x >= DATE '2025-01-01' AS later
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-31', INTERVAL 1 DAY)) AS x
+        UNION ALL SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-03-31', INTERVAL 1 DAY)))
+), days AS (
+  SELECT wd, count(*) FILTER (WHERE NOT later) AS b, count(*) FILTER (WHERE later) AS a FROM d GROUP BY wd
+), t AS (
+  SELECT PULocationID AS zone_id, wd, CAST(24 * wd + hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_week,
+         CAST(count(*) FILTER (WHERE NOT later) AS BIGINT) AS n_before, CAST(count(*) FILTER (WHERE later) AS BIGINT) AS n_after
+  FROM yellow_trips JOIN d ON CAST(tpep_pickup_datetime AS DATE) = day
+  WHERE PULocationID IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT zone_id, hour_of_week, n_before, n_after, n_before / b AS avg_before, n_after / a AS avg_after,
+       n_after / a - n_before / b AS change
+FROM t JOIN days USING (wd)
+"""

@@ -133,6 +133,20 @@ def pickup_change(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT
     return zone_change(spark, data_dir, "pickup_location_id", cfg)
 
 
+def dropoff_change_summary(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Change in drop-offs over the zones inside, bordering and beyond the toll area, and over all."""
+    change = dropoff_change(spark, data_dir, cfg)
+    sums = (
+        change.withColumn("zone_class", F.explode(F.array("zone_class", F.lit("all")))).groupBy("zone_class")
+        .agg(F.count("*").alias("n_zones"), F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"),
+             F.avg("pct_change").alias("mean_pct_change"))
+    )
+    overall = spark.range(1).select(F.lit("all").alias("zone_class"))  # there also without any drop-offs
+    return sums.join(overall, "zone_class", "full").select(
+        "zone_class", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_zones", "n_before", "n_after")],
+        pct(F.col("n_after") - F.col("n_before"), F.col("n_before")).alias("total_pct_change"), "mean_pct_change")
+
+
 ZONE_METRIC_GEOMETRY_SQL = """
 SELECT s.feature_id, s.location_id, s.geometry, CAST(c.n AS BIGINT) AS dropoff_count
 FROM zone_shapes s

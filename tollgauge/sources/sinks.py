@@ -17,7 +17,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "e
     # NULL is written as \\N, so that it differs from empty text.
     opts = {
         "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N",
-        "emptyValue": "", "escape": '"', "multiLine": True, "lineSep": "\n",
+        "escape": '"', "multiLine": True, "lineSep": "\n",
     }
     out.write.mode(mode).options(**opts).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**opts).csv(path)
