@@ -19,7 +19,7 @@ from tollgauge.llm.words import Words, words_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 SLOT_BITS = 20
-KNOWN_IDS = 20_000_000
+KNOWN_IDS = 8_000_000
 
 
 class WordTokens:
