@@ -21,13 +21,21 @@ def paid():
     return F.col("congestion_surcharge") > F.lit(0.0)
 
 
+def uncharged():
+    """No surcharge at all: zero or NULL (refunds excluded)."""
+    return (F.col("congestion_surcharge") == F.lit(0.0)) | F.col("congestion_surcharge").isNull()
+
+
 def leakage_summary(zone_trips: DataFrame) -> DataFrame:
     """One row: total, paid and missing trips, compliance and leakage in percent."""
-    agg = zone_trips.agg(
+    return _with_rates(zone_trips.agg(
         F.count(F.lit(1)).alias("total_congestion_trips"),
         F.count_if(paid()).alias("trips_with_surcharge"),
-    )
-    return agg.select(
+    ))
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
+    return totals.select(
         "total_congestion_trips",
         "trips_with_surcharge",
         (F.col("total_congestion_trips") - F.col("trips_with_surcharge")).alias("trips_missing_surcharge"),
@@ -38,8 +46,7 @@ def leakage_summary(zone_trips: DataFrame) -> DataFrame:
 
 def missing_surcharge(zone_trips: DataFrame) -> DataFrame:
     """Trips charged no surcharge at all: zero or NULL (refunds excluded)."""
-    s = F.col("congestion_surcharge")
-    return zone_trips.filter((s == F.lit(0.0)) | s.isNull())
+    return zone_trips.filter(uncharged())
 
 
 def top_pickups(
@@ -60,6 +67,10 @@ def top_pickups(
         .groupBy(F.col("pickup_location_id").alias("location_id"))
         .agg(F.count(F.lit(1)).alias(count_name))
     )
+    return _largest(counts, zone_lookup, k, count_name, cfg)
+
+
+def _largest(counts: DataFrame, zone_lookup: DataFrame, k: int, count_name: str, cfg: AuditConfig) -> DataFrame:
     top = counts.orderBy(F.col(count_name).desc(), F.col("location_id").asc()).limit(k)
     names = bounded_broadcast(
         zone_lookup.select("location_id", F.col("zone").alias("_zone")), cfg.max_broadcast_rows
@@ -86,26 +97,50 @@ def as_ranked_array(top: DataFrame, name: str, count_name: str = "missing_count"
     )
 
 
-def leakage_record(zone_trips: DataFrame, zone_lookup: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Summary row plus the top three unpaid pickup zones as an array of structs."""
-    top3 = as_ranked_array(
-        top_pickups(missing_surcharge(zone_trips), zone_lookup, 3, cfg=cfg), "top3_missing_locations"
+def pickup_counts(trips: DataFrame) -> DataFrame:
+    """Trips, paid and uncharged trips per pickup zone, NULL included.
+
+    A record's totals and its top zones both follow from this small table, so the trips
+    are read once.
+    """
+    return trips.groupBy(F.col("pickup_location_id").alias("location_id")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(paid()).alias("n_paid"),
+        F.count_if(uncharged()).alias("n_uncharged"),
     )
-    return leakage_summary(zone_trips).crossJoin(top3)
 
 
-def entering_record(entering: DataFrame, zone_lookup: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Compliance of trips entering the toll area, with their top three unpaid pickups."""
-    summary = leakage_summary(entering).select(
+def summary_of_counts(counts: DataFrame) -> DataFrame:
+    """``leakage_summary`` from ``n_trips`` and ``n_paid`` of any grouping."""
+    return _with_rates(counts.agg(
+        F.coalesce(F.sum("n_trips"), F.lit(0)).alias("total_congestion_trips"),
+        F.coalesce(F.sum("n_paid"), F.lit(0)).alias("trips_with_surcharge"),
+    ))
+
+
+def top_uncharged(
+    counts: DataFrame, zone_lookup: DataFrame, k: int = 3, cfg: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The k pickup zones with the most uncharged trips, from ``location_id`` and ``n_uncharged``."""
+    zones = counts.filter(F.col("location_id").isNotNull() & (F.col("n_uncharged") > 0)).groupBy("location_id")
+    return _largest(zones.agg(F.sum("n_uncharged").alias("missing_count")), zone_lookup, k, "missing_count", cfg)
+
+
+def leakage_record(counts: DataFrame, zone_lookup: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Summary row plus the top three unpaid pickup zones as an array of structs, from ``pickup_counts``."""
+    top3 = as_ranked_array(top_uncharged(counts, zone_lookup, 3, cfg), "top3_missing_locations")
+    return summary_of_counts(counts).crossJoin(top3)
+
+
+def entering_record(counts: DataFrame, zone_lookup: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Compliance of trips entering the toll area, with their top three unpaid pickups, from ``pickup_counts``."""
+    return leakage_record(counts, zone_lookup, cfg).select(
         F.col("total_congestion_trips").alias("entering_trips"),
         "trips_with_surcharge",
         "trips_missing_surcharge",
         "compliance_rate",
+        "top3_missing_locations",
     )
-    top3 = as_ranked_array(
-        top_pickups(missing_surcharge(entering), zone_lookup, 3, cfg=cfg), "top3_missing_locations"
-    )
-    return summary.crossJoin(top3)
 
 
 def compliance_by(zone_trips: DataFrame, *keys: str) -> DataFrame:

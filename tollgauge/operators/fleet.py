@@ -38,12 +38,20 @@ def monthly_fleet_share(trips: DataFrame) -> DataFrame:
 
 def fleet_totals(trips: DataFrame) -> DataFrame:
     """Year totals, market shares and first-quarter totals (pickup month 1-3)."""
-    q1 = F.month("pickup_datetime") <= 3
-    agg = trips.agg(
-        F.count_if(_is("yellow")).alias("yellow_total"),
-        F.count_if(_is("green")).alias("green_total"),
-        F.count_if(_is("yellow") & q1).alias("q1_yellow"),
-        F.count_if(_is("green") & q1).alias("q1_green"),
+    return totals_of_months(monthly_fleet_share(trips))
+
+
+def totals_of_months(monthly: DataFrame) -> DataFrame:
+    """``fleet_totals`` from the rows of ``monthly_fleet_share``."""
+    def total(trips: str, months=F.lit(True)):
+        return F.coalesce(F.sum(F.when(months, F.col(trips))), F.lit(0))
+
+    q1 = F.col("month") <= 3
+    agg = monthly.agg(
+        total("yellow_trips").alias("yellow_total"),
+        total("green_trips").alias("green_total"),
+        total("yellow_trips", q1).alias("q1_yellow"),
+        total("green_trips", q1).alias("q1_green"),
     )
     total = F.col("yellow_total") + F.col("green_total")
     return agg.select(

@@ -98,12 +98,13 @@ def _relate(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["meets", "overlaps"])
 
 
-def zone_relations(shapes: DataFrame) -> DataFrame:
+def zone_relations(polys: DataFrame) -> DataFrame:
     """Per unordered zone pair with nearby polygons: ``meets`` and ``overlaps``.
 
-    Returned in both orientations (location_id, other_id) for easy grouping.
+    Takes the result of ``polygons``, which is read several times. Returned in both
+    orientations (location_id, other_id) for easy grouping.
     """
-    pairs = candidate_pairs(polygons(shapes))
+    pairs = candidate_pairs(polys)
     rel = pairs.select("a_location_id", "b_location_id", _relate("a_rings", "b_rings").alias("r"))
     per_pair = rel.groupBy("a_location_id", "b_location_id").agg(
         F.bool_or("r.meets").alias("meets"), F.bool_or("r.overlaps").alias("overlaps")

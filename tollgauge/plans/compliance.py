@@ -52,11 +52,16 @@ def top_leakage_pickups(spark: SparkSession, data_dir: str, cfg: AuditConfig = D
     return comp.top_pickups(missing, read_zone_lookup(spark, data_dir), 3, cfg=cfg)
 
 
+def _saved_pickup_counts(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    return sinks.write_parquet(comp.pickup_counts(trips), run_folder(spark, "pickup_counts"))
+
+
 def leakage_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The leakage record (summary and top three unpaid pickup zones), saved as JSON."""
-    record = comp.leakage_record(_yearly_zone_trips(spark, data_dir, cfg), read_zone_lookup(spark, data_dir), cfg)
+    counts = _saved_pickup_counts(spark, _yearly_zone_trips(spark, data_dir, cfg))
+    record = comp.leakage_record(counts, read_zone_lookup(spark, data_dir), cfg)
     out_dir = out_dir or run_folder(spark, "leakage_audit")
     return sinks.write_json(record, f"{out_dir}/leakage_audit_results")
 
@@ -90,7 +95,8 @@ def _entering_trips(spark: SparkSession, data_dir: str, cfg: AuditConfig) -> Dat
 def entering_leakage(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compliance of trips entering the toll area once the toll is in force, with
     their top three unpaid pickup zones."""
-    return comp.entering_record(_entering_trips(spark, data_dir, cfg), read_zone_lookup(spark, data_dir), cfg)
+    counts = _saved_pickup_counts(spark, _entering_trips(spark, data_dir, cfg))
+    return comp.entering_record(counts, read_zone_lookup(spark, data_dir), cfg)
 
 
 def entering_compliance_by_hour(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:

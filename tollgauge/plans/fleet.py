@@ -28,7 +28,7 @@ def fleet_share_report(
     trips = yearly_all_trips(spark, data_dir, cfg)
     out_dir = out_dir or run_folder(spark, "fleet_share_report")
     monthly = sinks.write_csv(ops.monthly_fleet_share(trips).orderBy("month"), f"{out_dir}/yellow_green_comparison")
-    sinks.write_json(ops.fleet_totals(trips), f"{out_dir}/fleet_totals")
+    sinks.write_json(ops.totals_of_months(monthly), f"{out_dir}/fleet_totals")
     return monthly
 
 

@@ -58,7 +58,9 @@ def zone_metric_geometry(spark: SparkSession, data_dir: str, cfg: AuditConfig =
 
 
 def _relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.zone_relations(_parsed_shapes(spark, data_dir))
+    # Outlines are parsed once and saved; the pair search reads them several times.
+    polys = sinks.write_parquet(spatial.polygons(_parsed_shapes(spark, data_dir)), run_folder(spark, "zone_polygons"))
+    return spatial.zone_relations(polys)
 
 
 def bordering_ids(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,10 +84,9 @@ def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def border_rings(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    shapes = _parsed_shapes(spark, data_dir)
     # The exact pair test runs once; every round of the search reads its result.
     ensure_checkpoint_dir(spark)
-    relations = spatial.zone_relations(shapes).checkpoint()
+    relations = _relations(spark, data_dir).checkpoint()
     all_ids = read_zone_shapes(spark, data_dir).select("location_id")
     return spatial.rings(all_ids, zone_ids(read_toll_area(spark, data_dir)), relations)
 

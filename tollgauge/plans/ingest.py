@@ -42,9 +42,11 @@ def write_trip_sets(flagged: DataFrame, out_dir: str, rebalance: bool = True) ->
     out.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(out_dir)
 
 
-def write_run(flagged: DataFrame, out_dir: str, rebalance: bool = True) -> None:
-    """Write trips as the newest run under ``out_dir``."""
-    write_trip_sets(flagged, f"{out_dir}/run={time.time_ns() // 1000}", rebalance)
+def write_run(flagged: DataFrame, out_dir: str, rebalance: bool = True) -> DataFrame:
+    """Write trips as the newest run under ``out_dir`` and return them as written."""
+    path = f"{out_dir}/run={time.time_ns() // 1000}"
+    write_trip_sets(flagged, path, rebalance)
+    return flagged.sparkSession.read.schema(with_trip_set(flagged).schema).parquet(path)
 
 
 def current_trips(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,10 +99,8 @@ def audit_one_month(
     """
     out_dir = out_dir or run_folder(spark, f"audit_{fleet}_{source_month}")
     trips = read_trips(spark, data_dir, fleet).filter(F.col("source_month") == source_month)
-    flagged = ghosts.with_ghost_flags(trips, cfg)
-    write_run(flagged, out_dir)
-    # A global aggregate yields one row even for a month without data.
-    report = ghosts.rule_counts(flagged)
+    # The counts need only the written flags. A global aggregate yields one row even for a month without data.
+    report = ghosts.rule_counts(write_run(ghosts.with_ghost_flags(trips, cfg), out_dir))
     return report.select(
         F.lit(fleet).alias("taxi_type"), F.lit(source_month).alias("source_month"), *report.columns
     )

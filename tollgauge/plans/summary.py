@@ -7,22 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
-from tollgauge.plans import compliance, demand, fleet
+from tollgauge.operators import compliance, demand, fleet, tollarea
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
+from tollgauge.sources.dimensions import read_toll_area, read_weather_daily, read_zone_lookup
+from tollgauge.sources.trips import yearly_trips
+
+
+def daily_pickups(flagged: DataFrame) -> DataFrame:
+    """Trips, surcharges and toll-area compliance per pickup date and zone."""
+    touching = F.col("pickup_in_zone") | F.col("dropoff_in_zone")
+    keys = F.to_date("pickup_datetime").alias("date"), F.col("pickup_location_id").alias("location_id")
+    return flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("congestion_surcharge").alias("congestion_surcharge"),
+        F.count_if(touching).alias("n_trips"),
+        F.count_if(touching & compliance.paid()).alias("n_paid"),
+        F.count_if(touching & compliance.uncharged()).alias("n_uncharged"),
+    )
 
 
 def audit_summary(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row built from the one-row results of the individual analyses."""
-    comp = compliance.leakage_summary(spark, data_dir, cfg).select("compliance_rate")
-    top = compliance.top_leakage_pickups(spark, data_dir, cfg).filter(F.col("rank") == 1).select(
+    """One row of figures that all follow from one small table per pickup date and zone."""
+    trips = tollarea.with_toll_flags(
+        yearly_trips(spark, data_dir, "yellow", cfg), read_toll_area(spark, data_dir), cfg)
+    counts = sinks.write_parquet(daily_pickups(trips), run_folder(spark, "daily_pickups"))
+    days = demand.daily_trips_weather(
+        counts.groupBy("date").agg(F.sum("trip_count").alias("trip_count")), read_weather_daily(spark, data_dir), cfg)
+
+    comp = compliance.summary_of_counts(counts).select("compliance_rate")
+    top = compliance.top_uncharged(counts, read_zone_lookup(spark, data_dir), 1, cfg).select(
         F.col("zone").alias("top_leakage_zone")
     )
-    rain = demand.rain_elasticity(spark, data_dir, cfg).select(
+    rain = demand.rain_elasticity(days, cfg).select(
         F.col("correlation").alias("rain_correlation"), F.col("elasticity_interpretation").alias("rain_label")
     )
-    wet = demand.wettest_month(spark, data_dir, cfg).select(F.col("month_name").alias("wettest_month"))
-    revenue = fleet.surcharge_revenue(spark, data_dir, cfg)
+    wet = demand.wettest_month(days).select(F.col("month_name").alias("wettest_month"))
+    revenue = fleet.surcharge_revenue(counts)
     # Every input has at most one row; the optional ones are left-joined.
     return (
         comp.join(top, how="left").crossJoin(rain).join(wet, how="left").crossJoin(revenue)

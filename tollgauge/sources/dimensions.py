@@ -6,6 +6,7 @@ after checking their size (``runtime.bounded_broadcast``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,18 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def _read_parquet_or_csv(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table that may also arrive as ``{name}.csv`` with a header; blank fields are NULL."""
+    try:
+        return _read(spark, data_dir, name, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    # The header is checked against the schema, so that columns in another order fail instead of mixing up.
+    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(f"{data_dir.rstrip('/')}/{name}.csv")
+
+
 def missing_to_null(c: str):
     """NULL where the text is the lookup's missing-value marker."""
     return F.when(F.col(c) == F.lit(MISSING_TEXT), F.lit(None)).otherwise(F.col(c))
@@ -73,7 +86,7 @@ def missing_to_null(c: str):
 
 def read_zone_lookup_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup exactly as delivered (raw column names, 'N/A' kept)."""
-    return _read(spark, data_dir, "taxi_zones", ZONE_LOOKUP_RAW_SCHEMA)
+    return _read_parquet_or_csv(spark, data_dir, "taxi_zones", ZONE_LOOKUP_RAW_SCHEMA)
 
 
 def unify_zone_lookup(raw: DataFrame) -> DataFrame:
@@ -96,7 +109,7 @@ def read_toll_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached daily weather with NaN turned into NULL."""
-    df = _read(spark, data_dir, "weather_daily", WEATHER_DAILY_SCHEMA)
+    df = _read_parquet_or_csv(spark, data_dir, "weather_daily", WEATHER_DAILY_SCHEMA)
     return df.select(
         "date", *[nan_to_null(c).alias(c) for c in WEATHER_DAILY_SCHEMA.fieldNames()[1:]]
     )
