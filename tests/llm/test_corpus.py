@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tollgauge.llm import languages, mixing, packing, quality
+from tollgauge.llm.tokens import word_tokens
 from tollgauge.llm.words import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,6 +109,16 @@ def test_histogram_packs_every_length():
         assert packed == lengths
 
 
+def test_token_ids_equal_the_tokenizers():
+    texts = ["The the THE don'T", None, "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "", "É\u00a0x e\u0301 ΑΣ\t12"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    ((first, at, ids),) = word_tokens(path).encode(pa.array(texts))
+    assert first == 0
+    for row, text in enumerate(texts):
+        assert ids[at[row] : at[row + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(spark, odd_docs, odd_rows, no_docs, monkeypatch):
     monkeypatch.setattr(packing, "RANKED_TOGETHER", 10)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

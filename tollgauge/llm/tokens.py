@@ -1,7 +1,8 @@
 """Token ids of whole texts, computed once per distinct word.
 
 The tokenizer never joins characters across white space, so a text's ids are those of
-its words in a row. Each Python worker keeps the ids of words it has seen.
+its words in a row. Each Python worker keeps the ids of words it has seen. Names of special
+tokens in a text get those tokens' ids, as the tokenizer does by default.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +74,7 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For slices of the rows: first row, where each row's ids start (and the end), and the ids."""
-        for words in words_of(texts):
+        for words in words_of(texts, ignore_case=False):
             if self.used > KNOWN_IDS:
                 self._forget()
             starts, sizes = self._look_up(words).T

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over the bytes of an Arrow column.
 
 A word is a run of characters other than ASCII white space. Its 64-bit hash ignores
-the case of A-Z. Work stays proportional to the text and memory to one slice of it.
+the case of A-Z unless told otherwise. Work stays proportional to the text and memory to one slice of it.
 """
 
 from __future__ import annotations
@@ -40,10 +40,11 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ignore_case: bool) -> np.ndarray:
     """Hash runs of bytes eight at a time, each step over the runs that go on so far."""
     padded = np.append(data, np.zeros(8, dtype=np.uint8))
-    padded += ((padded >= 65) & (padded <= 90)).view(np.uint8) * np.uint8(32)  # A-Z to a-z
+    if ignore_case:
+        padded += ((padded >= 65) & (padded <= 90)).view(np.uint8) * np.uint8(32)  # A-Z to a-z
     eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
     left = ends - starts
     hashes = mix(left.astype(np.uint64) + _TURN)
@@ -57,7 +58,7 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
+def words_of(texts: pa.Array, ignore_case: bool = True) -> Iterator[Words]:
     """Slices of a string column that cover every row in order; NULL counts as empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -80,5 +81,6 @@ def words_of(texts: pa.Array) -> Iterator[Words]:
         row_ends = at[1:][at[1:] > at[:-1]] - 1
         stops[row_ends] = inside[row_ends]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        yield Words(first, part, at, np.searchsorted(starts, at), starts, ends, _hash_runs(part, starts, ends))
+        hashes = _hash_runs(part, starts, ends, ignore_case)
+        yield Words(first, part, at, np.searchsorted(starts, at), starts, ends, hashes)
         first = last
