@@ -24,7 +24,7 @@ from tollgauge.llm.tokens import word_tokens
 
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
-RANKED_TOGETHER = 100_000  # rests of equal length that one task ranks
+RANKED_TOGETHER = 10_000  # rests of equal length that one task ranks; with ids, a full sequence takes 8 KB
 
 PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 
