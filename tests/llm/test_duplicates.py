@@ -112,6 +112,31 @@ def test_repeated_passages(spark, words, no_docs):
     assert repeats.repeated_passages(spark, no_docs).count() == 0
 
 
+def test_short_phrases_neither_split_nor_make_passages(spark, words):
+    rng = random.Random(5)
+    some = lambda k: rng.choices(words, k=k)
+    passage, phrases = some(80), [some(12) for _ in range(12)]
+    rows = [(i, some(40) + passage[5 * i : 5 * i + 14] + some(40)) for i in range(13)]  # parts too short to count
+    rows += [(20 + i, some(30) + passage + some(30)) for i in range(3)]
+    rows += [(40 + i, some(30) + phrase + some(30)) for i, phrase in enumerate(phrases)]
+    rows += [(60, some(30) + sum(phrases, []) + some(30))]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = repeats.repeated_passages(spark, docs).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.removed) for r in found) == [(20, 20, False), (21, 20, True), (22, 20, True)]
+    assert all(r.words > 50 for r in found)
+
+
+def test_removed_words_stay_in_one_place(spark, odd_docs, odd_rows):
+    texts = {doc_id: text for doc_id, text, *_ in odd_rows}
+    cleaned = {r.doc_id: r.text for r in repeats.remove_repeats(spark, odd_docs).collect()}
+    found = repeats.repeated_passages(spark, odd_docs).collect()
+    assert sum(r.removed for r in found) > 100
+    assert all(len(texts[r.doc_id][r.start : r.end].split()) == r.words >= repeats.LEAST_WORDS for r in found)
+    words = lambda frame: {word for text in frame.values() for word in (text or "").translate(FOLD).split()}
+    assert words(cleaned) == words(texts)
+    assert sum(len(t or "") for t in cleaned.values()) < 0.6 * sum(len(t or "") for t in texts.values())
+
+
 def test_close_vectors(spark, monkeypatch):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((20, 24))
