@@ -52,6 +52,15 @@ def test_language_from_text_declaration_and_host(spark, odd_docs, no_docs):
     assert languages.keep_identified(spark, no_docs).count() == 0
 
 
+def test_rare_languages_are_learnt_in_large_tables(spark):
+    rng = random.Random(3)
+    rare = [(i, " ".join(rng.choices(["egun", "etxea", "zuhaitz", "kaixo"], k=400)), "eu", None) for i in range(8)]
+    docs = spark.range(100, 90_100).selectExpr("id AS doc_id", "'the where thing with' AS text", "'en' AS lang", "'a' AS source")
+    docs = docs.unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string, source string"))
+    got = languages.identify(spark, docs).filter("doc_id < 101").collect()
+    assert {r.doc_id: (r.language, r.kept) for r in got} == {i: ("eu", True) for i in range(8)} | {100: ("en", True)}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = quality.score_documents(spark, folder)

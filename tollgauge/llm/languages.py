@@ -23,7 +23,7 @@ from tollgauge.runtime import bounded_broadcast
 
 TRIGRAM_BITS = 14
 FULL_EVIDENCE = 100  # trigrams of a text overlap, so they count as this many independent ones at most
-LEAST_SHARE = 1e-4  # a declared tag is a language if so many of the documents declare it
+LEAST_CHARS = 10_000  # a declared tag is a language if so much text declares it: enough to learn its trigrams
 SMOOTHING = 20.0  # texts that the wider prior is worth against a host's own
 SURE = 0.5
 HOSTS_BROADCAST = 200_000
@@ -105,16 +105,16 @@ def identify(spark: SparkSession, docs: DataFrame, declared: str = "lang", addre
     An address may be a URL, a host or any name of a publisher; its suffix is the last label
     after a dot. Returns ``doc_id, language, confidence, kept``. ``kept`` is false for texts
     without letters (NULL and empty ones too) and where no language has half of the
-    probability. Missing declarations and addresses are no evidence. Without any declared
-    language in the table, nothing can be learnt: ``language`` is NULL and nothing is kept.
+    probability. Missing declarations and addresses are no evidence. A language is
+    learnt from ``LEAST_CHARS`` of text that declares it, however large the table. If none has
+    that much, nothing can be learnt: ``language`` is NULL and nothing is kept.
     """
     space = Workspace(spark, "languages")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(address), F.lit("")), r"^(?:[A-Za-z]+://)?([^/:?#]*)", 1))
     named = docs.select("doc_id", "text", F.lower(F.trim(F.col(declared))).alias("declared"), host.alias("host"),
                         F.regexp_extract(host, r"\.([a-z]{2,})$", 1).alias("suffix"))
-    tags = named.groupBy("declared").count().filter("declared IS NOT NULL AND declared != ''")
-    total = docs.count()
-    languages = sorted(r.declared for r in tags.filter(F.col("count") >= LEAST_SHARE * total).collect())
+    tags = named.filter("declared != ''").groupBy("declared").agg(F.sum(F.length("text")).alias("chars"))
+    languages = sorted(r.declared for r in tags.filter(F.col("chars") >= LEAST_CHARS).collect())
     n = len(languages)
     if not n:
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
