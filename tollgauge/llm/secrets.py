@@ -2,7 +2,8 @@
 
 A generated key resembles nothing around it. Each candidate near a word such as
 "credential" is compressed with zstandard after its surroundings, primed with a dictionary
-of common identifiers. If it adds nearly all its bytes, it is reported as ``novel``.
+of common identifiers. If it adds nearly all its bytes, it is reported as ``novel``. Strings
+without digits are compressed after a fixed text and held to what random letters add.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|private|pwd|secret|signature|token", re.I | re.A)
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGNED_CHARS = 12
 CONTEXT_CHARS = 48  # a sensitive word must occur so shortly before a candidate
 SURROUNDING_CHARS = 400
 NOVEL_SHARE = 0.7  # bytes added per character; repeated or readable strings add far less
+NOVEL_SHARE_LETTERS = (0.66, 0.8)  # the same without digits, for letters of one case and of both
+DIGIT = re.compile(r"[0-9]")
 IDENTIFIERS = (
     "access_token account address api_key application/json apply args array assert async attribute authorization "
     "await base64 body boolean buffer bytes callback charset=utf-8 class client client_id client_secret config "
@@ -43,6 +46,14 @@ IDENTIFIERS = (
     "variable version virtual volatile warning window. workspace 0123456789 abcdefghijklmnopqrstuvwxyz "
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 )
+# Strings without digits are compressed after this text instead of their surroundings, whose letters vary too much
+# to tell a key from a name.
+PROSE = (
+    "When you need to change how the service works, open the page with your settings and look for the part that "
+    "describes it. Most people keep what was chosen for them, because it works quite well for everyday jobs. Give "
+    "each project a short name, write down who looks after it, and check from time to time that everything is up to "
+    "date. Just ask us if something is not clear; a few examples of good names follow below. "
+)
 
 SECRETS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -55,11 +66,20 @@ class Novelty:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False)
 
     def share(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]).encode()
-        value = text[start:end].encode()
+        around = text[max(0, start - SURROUNDING_CHARS) : start] + text[end : end + SURROUNDING_CHARS]
+        value = text[start:end]
+        if not DIGIT.search(value):
+            around = PROSE
+            value = value.lower() if value.isupper() else value  # names of constants are as readable as others
+        around, value = around.encode(), value.encode()
         added = len(self.compressor.compress(around + value)) - len(self.compressor.compress(around))
         return added / len(value)
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        value = text[start:end]
+        least = NOVEL_SHARE if DIGIT.search(value) else NOVEL_SHARE_LETTERS[not (value.isupper() or value.islower())]
+        return self.share(text, start, end) >= least
+
 
 def secrets_in(text: str, novelty: Novelty) -> list[tuple[int, int, int, str]]:
     """Spans ``(start, rank of kind, end, kind)`` of one text, in order."""
@@ -77,7 +97,7 @@ def secrets_in(text: str, novelty: Novelty) -> list[tuple[int, int, int, str]]:
                 known.pop(0)
             covered = bool(known) and known[0][0] < end
             if (not covered and SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start)
-                    and novelty.share(text, start, end) >= NOVEL_SHARE):
+                    and novelty.is_novel(text, start, end)):
                 found.append((start, 3, end, "novel"))
     return sorted(found)
 
