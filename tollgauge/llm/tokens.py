@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from tollgauge.llm.words import Words, words_of
 DEFAULT_FILE = "word_bpe_49k.json"
 SLOT_BITS = 20
 KNOWN_IDS = 8_000_000
+LEARNT_TOGETHER = 2_000  # new words: the tokenizer returns about a kilobyte for each
 
 
 class WordTokens:
@@ -44,12 +44,16 @@ class WordTokens:
         self.used = 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = []
+        for first in range(0, len(words), LEARNT_TOGETHER):
+            some = words[first : first + LEARNT_TOGETHER]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found += [np.array(e.ids, dtype=np.uint32) for e in encoded]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         ends = self.used + np.cumsum(sizes)
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), dtype=np.uint32)])
-        self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
+        self.ids[self.used : ends[-1]] = np.concatenate(found)
         self.used = int(ends[-1])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
@@ -86,4 +90,5 @@ class WordTokens:
 @lru_cache(maxsize=2)
 def word_tokens(path: str | None) -> WordTokens:
     """The worker's own tokenizer; without a path, the default file in the folder ``TOKENIZER_DIR`` names."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return WordTokens(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
