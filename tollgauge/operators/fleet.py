@@ -24,6 +24,11 @@ def monthly_fleet_share(trips: DataFrame) -> DataFrame:
         F.count_if(_is("yellow")).alias("yellow_trips"),
         F.count_if(_is("green")).alias("green_trips"),
     )
+    return shares_of_counts(counts)
+
+
+def shares_of_counts(counts: DataFrame) -> DataFrame:
+    """``monthly_fleet_share`` from ``month, yellow_trips, green_trips``."""
     total = F.col("yellow_trips") + F.col("green_trips")
     return counts.select(
         F.col("month").cast("int").alias("month"),

@@ -7,7 +7,7 @@ as a busy one.  Weekdays run Monday 0 to Sunday 6.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
@@ -17,6 +17,23 @@ HOURS = list(range(24))
 HOUR_COLUMNS = [f"h{h:02d}" for h in HOURS]
 
 
+def _is_plausible(hours: Column, speed: Column, cfg: AuditConfig) -> Column:
+    return (
+        (hours > cfg.min_trip_hours)
+        & (hours < cfg.max_trip_hours)
+        & (F.col("trip_distance") > 0)
+        & (speed > 0)
+        & (speed < cfg.max_speed_mph)
+    )
+
+
+def plausible_speed(cfg: AuditConfig = DEFAULT_CONFIG) -> Column:
+    """The speed of trips that ``valid_speed_trips`` keeps, NULL for all others."""
+    hours = C.wall_seconds("pickup_datetime", "dropoff_datetime").cast("double") / F.lit(3600.0)
+    speed = F.try_divide(F.col("trip_distance"), hours)
+    return F.when(_is_plausible(hours, speed, cfg), speed)
+
+
 def valid_speed_trips(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Trips with min < hours < max, distance > 0 and 0 < speed < limit (all strict).
 
@@ -26,13 +43,7 @@ def valid_speed_trips(trips: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> Da
     out = trips.withColumn("_hours", hours).withColumn(
         "speed_mph", F.try_divide(F.col("trip_distance"), F.col("_hours"))
     )
-    out = out.filter(
-        (F.col("_hours") > cfg.min_trip_hours)
-        & (F.col("_hours") < cfg.max_trip_hours)
-        & (F.col("trip_distance") > 0)
-        & (F.col("speed_mph") > 0)
-        & (F.col("speed_mph") < cfg.max_speed_mph)
-    )
+    out = out.filter(_is_plausible(F.col("_hours"), F.col("speed_mph"), cfg))
     return out.drop("_hours").withColumns({
         "hour": F.hour("pickup_datetime").cast("int"),
         "day_of_week": F.weekday("pickup_datetime").cast("int"),

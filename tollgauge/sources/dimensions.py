@@ -13,6 +13,11 @@ from pyspark.sql import types as T
 
 from tollgauge.functions.columns import nan_to_null
 
+# Names of tables that may arrive as CSV files with a header.
+CSV_FILES = {"taxi_zones": "{taxi_zones,taxi_zone_lookup}*.csv", "weather_daily": "{weather_daily,weather_data}*.csv"}
+# Quoted text is kept as it is, with line breaks; only a field without quotes and text is NULL.
+CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+
 # Text the zone lookup uses for a missing value.
 MISSING_TEXT = "N/A"
 
@@ -68,15 +73,14 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
 
 
 def _read_parquet_or_csv(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """A table that may also arrive as ``{name}.csv`` with a header; blank fields are NULL."""
+    """A table that may also arrive as CSV files."""
     try:
         return _read(spark, data_dir, name, schema)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     # The header is checked against the schema, so that columns in another order fail instead of mixing up.
-    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(f"{data_dir.rstrip('/')}/{name}.csv")
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{data_dir.rstrip('/')}/{CSV_FILES[name]}")
 
 
 def missing_to_null(c: str):

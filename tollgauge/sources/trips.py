@@ -92,10 +92,13 @@ _MONEY_AND_DISTANCE = ["trip_distance", "fare_amount", "total_amount", "tip_amou
 
 
 def trip_file_glob(data_dir: str, fleet: str) -> str:
-    """Pattern that matches a fleet's trip files: one table, or one file per month."""
-    return f"{data_dir.rstrip('/')}/{fleet}_trips*.parquet"
+    """Pattern that matches a fleet's trip files: one table, or one file per month (``{fleet}_tripdata_YYYY-MM``)."""
+    return f"{data_dir.rstrip('/')}/{fleet}_trip{{s,data}}*.parquet"
 
 
+# The month in a trip file's name, which may be followed by the name of a part.
+MONTH_IN_PATH = r"_trip(?:s|data)[^/]*?(\d{4}-\d{2})[^/]*(?:/[^/]*)?$"
+
 # Raw id columns, read as bigint and reported as int.
 ID_COLUMNS = ("VendorID", "PULocationID", "DOLocationID")
 
@@ -127,16 +130,16 @@ def read_raw_trips(spark: SparkSession, path: str, fleet: str, year: str | None
 
 
 def with_file_month(raw: DataFrame) -> DataFrame:
-    """Fill a missing ``source_month`` from the ``YYYY-MM`` in the row's file name.
+    """Fill a missing ``source_month`` from the ``YYYY-MM`` in the name of the row's trip file.
 
-    Works for batch and streaming file sources alike (``_metadata.file_name``).
+    Works for batch and streaming file sources alike, and for files that are folders of parts.
     """
-    from_name = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})", 1)
+    from_name = F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_PATH, 1)
     return raw.withColumn("source_month", F.coalesce(F.col("source_month"), F.nullif(from_name, F.lit(""))))
 
 
-def standardize(raw: DataFrame, fleet: str) -> DataFrame:
-    """Map one fleet's raw columns onto the unified schema and tag the fleet.
+def standardize(raw: DataFrame, fleet: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map one fleet's raw columns onto the unified schema, tag the fleet and ``keep`` further columns.
 
     Any fleet other than yellow uses the green (``lpep_``) time columns.  Columns the
     raw frame lacks (an old file without a surcharge or vendor) become typed NULLs.
@@ -160,7 +163,7 @@ def standardize(raw: DataFrame, fleet: str) -> DataFrame:
         F.lit(fleet).alias("taxi_type"),
         pick("source_month", T.StringType()).alias("source_month"),
     ]
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def union_fleets(*frames: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def union_fleets(*frames: DataFrame) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, data_dir: str, fleet: str, year: str | None = None) -> DataFrame:
-    """Unified trips of one fleet from ``{data_dir}/{fleet}_trips*.parquet``."""
+    """Unified trips of one fleet from its trip files in ``data_dir``."""
     return standardize(read_raw_trips(spark, trip_file_glob(data_dir, fleet), fleet, year), fleet)
 
 

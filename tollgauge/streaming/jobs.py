@@ -31,7 +31,7 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def trip_stream(spark: SparkSession, data_dir: str, fleet: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unified trips of one fleet read as a stream of files ``{fleet}_trips*.parquet``.
+    """Unified trips of one fleet read as a stream of its trip files.
 
     Files without a ``source_month`` column take it from their name.
     """
