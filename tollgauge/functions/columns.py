@@ -73,8 +73,8 @@ def trip_class(pickup_in: Column, dropoff_in: Column) -> Column:
 
 
 def clipped_tip_pct(tip: str | Column, fare: str | Column) -> Column:
-    """100 * tip / fare clipped to [0, 100]; a NULL tip stays NULL."""
-    pct = F.lit(100.0) * col(tip) / col(fare)
+    """100 * tip / fare clipped to [0, 100]; NULL without a tip or for a fare of 0."""
+    pct = F.try_divide(F.lit(100.0) * col(tip), col(fare))
     return F.when(pct < 0, F.lit(0.0)).when(pct > 100, F.lit(100.0)).otherwise(pct)
 
 
