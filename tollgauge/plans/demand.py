@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.operators import demand as ops
+from tollgauge.operators import forecast
 from tollgauge.runtime import run_folder
 from tollgauge.sources import sinks
 from tollgauge.sources.dimensions import read_weather_daily
@@ -69,6 +72,17 @@ def rain_elasticity_report(
     return sinks.write_json(rain_record(days, cfg), f"{out_dir}/rain_elasticity_results")
 
 
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, month: str = "2025-11", cfg: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Daily pickups per zone forecast for ``month`` from the trips before it, beside what happened."""
+    start = dt.date.fromisoformat(f"{month}-01")
+    end = (start + dt.timedelta(31)).replace(day=1)
+    daily = forecast.daily_zone_pickups(read_trips(spark, data_dir, "yellow"), start, end)
+    daily = sinks.write_parquet(daily, run_folder(spark, "daily_zone_pickups"))
+    return forecast.zone_demand_forecast(daily, start, end, cfg)
+
+
 def demand_weather_regression(spark: SparkSession, data_dir: str, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Least-squares fit of daily trips on rainfall, temperature and weekday.
 
