@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
 from tollgauge.operators import ghosts
+from tollgauge.operators.clustering import hilbert_place
 from tollgauge.plans.trip_store import clustered_trip_store
 from tollgauge.sources.trips import read_all_trips
 
 
+def test_curve_has_no_jumps():
+    places = {hilbert_place(x, y, 4): (x, y) for x in range(16) for y in range(16)}
+    assert sorted(places) == list(range(256))
+    assert all(abs(places[i][0] - places[i + 1][0]) + abs(places[i][1] - places[i + 1][1]) == 1 for i in range(255))
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_filters_read_few_rows(spark, data_root, tmp_path, tables):
     folder, out = os.path.join(data_root, tables), str(tmp_path / "out")

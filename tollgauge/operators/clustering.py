@@ -1,14 +1,13 @@
 """Lay out trips along a space-filling curve of pickup zone and date.
 
-Zones and dates are each cut into slices of about equally many trips. Interleaving the bits of the
-two slice numbers gives a place on the Z-order curve, on which trips near in both lie near
-each other. Files cut from the curve then span few zones and few dates, so that filters on either
-skip most of them by their smallest and largest values.
+Zones and dates are each cut into slices of about equally many trips. A Hilbert curve runs through
+all pairs of slices without a jump, so that files cut from it span few zones and few dates. Filters
+on either then skip most files by their smallest and largest values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
@@ -37,19 +36,30 @@ def _slices(counts: DataFrame, kind: str) -> DataFrame:
     return rows.select(F.col(kind).alias(f"_{kind}"), F.floor(middle * (1 << SLICE_BITS) / total).cast("int").alias(f"_{kind}_slice"))
 
 
-def _interleave(high: Column, low: Column) -> Column:
-    place = F.lit(0)
-    for bit in range(SLICE_BITS):
-        for offset, slices in ((1, high), (0, low)):
-            place = place + F.shiftleft(F.shiftright(slices, bit).bitwiseAND(1), 2 * bit + offset)
+def hilbert_place(x: int, y: int, bits: int = SLICE_BITS) -> int:
+    """Where the Hilbert curve through a square of ``2 ** bits`` cells a side passes ``(x, y)``."""
+    place = 0
+    for level in reversed(range(bits)):
+        right, upper = x >> level & 1, y >> level & 1
+        place = 4 * place + (3 * right ^ upper)
+        if not upper:  # the curve enters the lower quarters turned
+            if right:
+                x, y = ~x, ~y
+            x, y = y, x
     return place
 
 
 def along_curve(trips: DataFrame, counts: DataFrame, files: int, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The trips in ``files`` partitions along the curve; a zone and day with very many trips may fill several."""
     zones, dates = (bounded_broadcast(_slices(counts, kind), cfg.max_broadcast_rows) for kind in ("zone", "date"))
-    placed = trips.join(zones, F.col("pickup_location_id").eqNullSafe(F.col("_zone"))).join(dates, F.to_date("pickup_datetime").eqNullSafe(F.col("_date")))
-    placed = placed.withColumn("_place", _interleave(F.col("_zone_slice"), F.col("_date_slice")))
+    sides = range(1 << SLICE_BITS)
+    curve = trips.sparkSession.createDataFrame(
+        [(x, y, hilbert_place(x, y)) for x in sides for y in sides], "_zone_slice int, _date_slice int, _place int")
+    placed = (
+        trips.join(zones, F.col("pickup_location_id").eqNullSafe(F.col("_zone")))
+        .join(dates, F.to_date("pickup_datetime").eqNullSafe(F.col("_date")))
+        .join(F.broadcast(curve), ["_zone_slice", "_date_slice"])
+    )
     order = ["_place", "pickup_location_id", "pickup_datetime"]
     return placed.repartitionByRange(files, *order).sortWithinPartitions(*order).select(trips.columns)
 
