@@ -23,22 +23,26 @@ from tollgauge.plans.ingest import partition_counts, write_trip_sets
 from tollgauge.runtime import bounded_broadcast, run_folder
 from tollgauge.sources.dimensions import read_toll_area
 from tollgauge.sources.trips import RAW_SCHEMAS, standardize, trip_file_glob, union_fleets, with_file_month
-from tollgauge.streaming import tables
+from tollgauge.streaming import late_files, tables
 
 # Files per micro-batch: large enough that a backlog runs in few batches, small enough
 # that one batch of monthly files (hundreds of MB each) fits a cluster comfortably.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
 
-def trip_stream(spark: SparkSession, data_dir: str, fleet: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(
+    spark: SparkSession, data_dir: str, fleet: str, max_files_per_trigger: int | None = None, with_origin: bool = False
+) -> DataFrame:
     """Unified trips of one fleet read as a stream of its trip files.
 
-    Files without a ``source_month`` column take it from their name.
+    Files without a ``source_month`` column take it from their name. ``with_origin`` adds each
+    row's file and a digest of all its raw columns.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[fleet]).option("basePath", data_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return standardize(with_file_month(reader.parquet(trip_file_glob(data_dir, fleet))), fleet)
+    raw = with_file_month(reader.parquet(trip_file_glob(data_dir, fleet)))
+    return standardize(late_files.with_origin(raw) if with_origin else raw, fleet, late_files.ORIGIN if with_origin else ())
 
 
 def _with_event_time(trips: DataFrame, watermark: str | None) -> DataFrame:
@@ -66,18 +70,24 @@ def _read_written(spark: SparkSession, path: str) -> DataFrame | None:
 
 def ingest_batch(
     batch: DataFrame, batch_id: int, out_dir: str, cfg: AuditConfig = DEFAULT_CONFIG, rebalance: bool = True,
+    report_late: bool = False,
 ) -> None:
     """Process one micro-batch of new trip files, reading each file once.
 
     Fleet-months that an earlier run finished are skipped. Those of earlier batches of
     the same run are not: a month may lie in many files. Clean and ghost rows go to the
-    batch's own folder in one job, which a replay of the batch replaces.
+    batch's own folder in one job, which a replay of the batch replaces. ``report_late``
+    compares the files of skipped months with what was ingested, and needs rows with their origin.
     """
     done = _read_written(batch.sparkSession, f"{out_dir}/finished")
-    # One row per finished fleet-month: bounded by the calendar, checked before broadcast.
-    new = batch if done is None else batch.join(
-        bounded_broadcast(done.select(*FLEET_MONTH).distinct(), cfg.max_broadcast_rows), FLEET_MONTH, "left_anti"
-    )
+    new = batch
+    if done is not None:
+        # One row per finished fleet-month: bounded by the calendar, checked before broadcast.
+        months = bounded_broadcast(done.select(*FLEET_MONTH).distinct(), cfg.max_broadcast_rows)
+        new = batch.join(months, FLEET_MONTH, "left_anti")
+        if report_late:
+            late = late_files.row_counts(batch.join(months, FLEET_MONTH, "left_semi"))
+            late_files.write_differences(late, _read_written(batch.sparkSession, f"{out_dir}/trips"), out_dir, batch_id)
     write_trip_sets(ghosts.with_ghost_flags(new, cfg), f"{out_dir}/trips/batch_id={batch_id}", rebalance)
 
 
@@ -100,19 +110,21 @@ def incremental_ingest(
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     rebalance: bool = True,
     cfg: AuditConfig = DEFAULT_CONFIG,
+    report_late: bool = False,
 ) -> DataFrame:
     """Ingest trip files not yet processed; returns per fleet-month split counts.
 
     Running it again on the same ``out_dir`` picks up from the checkpoint and only
     processes files that arrived since. Months that a finished run has ingested stay as
-    they are.
+    they are. With ``report_late``, which must be the same in all runs, ``late_file_report`` lists
+    the files that came too late; ingested rows then carry 16 more bytes and their file's path.
     """
     out_dir = out_dir or run_folder(spark, "incremental_ingest")
     stream = union_fleets(
-        trip_stream(spark, data_dir, "yellow", max_files_per_trigger),
-        trip_stream(spark, data_dir, "green", max_files_per_trigger),
+        trip_stream(spark, data_dir, "yellow", max_files_per_trigger, report_late),
+        trip_stream(spark, data_dir, "green", max_files_per_trigger, report_late),
     )
-    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir, cfg, rebalance))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir, cfg, rebalance, report_late))
     _run(writer, f"{out_dir}/checkpoint")
     finish_run(spark, out_dir)
     written = _read_written(spark, f"{out_dir}/trips")
@@ -121,6 +133,23 @@ def incremental_ingest(
     return partition_counts(written)
 
 
+def late_file_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+    cfg: AuditConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Ingest what is new and list every file that has ever come for a month already ingested.
+
+    ``out_dir`` is that of earlier runs of this job; on the first run no file is late. The list
+    tells how many rows a late file has, how many of them are new, and how many ingested rows
+    it lacks. The ingested trips stay as they are.
+    """
+    incremental_ingest(spark, data_dir, out_dir, max_files_per_trigger, cfg=cfg, report_late=True)
+    return late_files.read_differences(spark, out_dir)
+
+
 # ---------------------------------------------------------------- daily compliance
 
 def daily_compliance_updates(
