@@ -7,6 +7,7 @@ long runs of digits or letters need no recursion.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,7 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.2
+SUMMED_TOGETHER = 64
 MIN_SCORE = 0.5
 
 
@@ -89,6 +91,23 @@ def _valid(kind: Kind, value: Column) -> Column:
 EMPTY = "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sum of an array up to each of its places, in time that hardly grows faster than the array."""
+    def add(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda total, value: total + value)
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(SUMMED_TOGETHER))
+    return _with(F.transform(firsts, lambda first: F.slice(numbers, first, SUMMED_TOGETHER)), lambda blocks: _with(
+        F.transform(blocks, add), lambda sums: F.flatten(F.transform(blocks, lambda block, i: _with(
+            add(F.slice(sums, F.lit(1), i)),
+            lambda before: F.transform(block, lambda _, j: before + add(F.slice(block, F.lit(1), j + 1))))))))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed matches of one kind. Positions add up from the texts between the matches."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -99,16 +118,13 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
                                     F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")),
     )
 
-    def place(state: Column, step: Column) -> Column:
-        start = state["at"] + step["skip"]
-        end = start + step["size"]
+    def place(step: Column, end: Column) -> Column:
         score = F.lit(kind.score) + F.when(F.lower(step["before"]).rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+        return F.struct((end - step["size"]).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), step["value"].alias("value"), score.alias("score"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(EMPTY).alias("spans"))
-    placed = F.aggregate(steps, start, place, lambda state: state["spans"])
+    sizes = lambda steps: F.transform(steps, lambda step: step["skip"] + F.coalesce(step["size"], F.lit(0)))
+    placed = _with(steps, lambda steps: F.zip_with(steps, _with(sizes(steps), running_sums), place))
     kept = F.filter(placed, lambda s: s["value"].isNotNull() & (s["score"] >= MIN_SCORE) & _valid(kind, s["value"]))
     return F.when(F.contains(text, F.lit(kind.needs)), kept).otherwise(F.array().cast(EMPTY))
 
