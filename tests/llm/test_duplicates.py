@@ -157,3 +157,27 @@ def test_close_vectors(spark, monkeypatch):
     alone = range(len(vectors), len(vectors) + 6)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in alone)
     assert got[len(vectors) + 6].n_links == 1
+
+
+def test_rows_delivered_twice_stay_once(spark, odd_docs):
+    twice = odd_docs.unionByName(odd_docs)
+    for drop in (exact_dedup.drop_copies, ngram_join.drop_near_copies):
+        once = sorted((r.doc_id for r in drop(spark, odd_docs).collect()))
+        assert sorted((r.doc_id for r in drop(spark, twice).collect())) == once
+    links = lambda docs: sorted(map(tuple, ngram_join.similar_documents(spark, docs, n=3, percent=90).collect()))
+    assert links(twice) == links(odd_docs)
+
+
+def test_passages_of_forty_words_are_found(spark, words):
+    rng = random.Random(12)
+    text = lambda n: rng.choices(words, k=n)
+    rows, passages = [], []
+    for i in range(100):  # each passage in two documents, at different places
+        passage = text(40)
+        passages.append(set(passage))
+        rows += [(2 * i, " ".join(text(60) + passage + text(30))), (2 * i + 1, " ".join(text(25) + passage + text(80)))]
+    found = repeats.repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = dict(rows)
+    for r in found:  # nothing but the planted passages
+        assert set(texts[r.doc_id][r.start : r.end].split()) <= passages[r.doc_id // 2]
+    assert len({r.doc_id for r in found if r.removed}) >= 90

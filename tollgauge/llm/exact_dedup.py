@@ -14,7 +14,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollgauge.llm.storage import Workspace, table
+from tollgauge.llm.storage import Workspace, table, without_repeats
 
 
 def fold_ascii(text: F.Column) -> F.Column:
@@ -69,6 +69,7 @@ def dedup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """The documents that stay, with all their columns; rows delivered twice stay once."""
+    docs = without_repeats(Workspace(spark, "exact_dedup"), docs)
     groups = exact_groups(_digests(spark, docs))
     return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)

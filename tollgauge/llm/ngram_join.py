@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tollgauge.llm.blocks import deal_blocks, spanning_links
 from tollgauge.llm.components import components
 from tollgauge.llm.shingles import shingle_sets
-from tollgauge.llm.storage import Workspace, table
+from tollgauge.llm.storage import Workspace, table, without_repeats
 from tollgauge.llm.words import mix
 from tollgauge.runtime import bounded_broadcast
 
@@ -200,11 +200,11 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     Reads ``doc_id`` and ``text``. Returns per document ``doc_id, n_shingles, component_id``:
     the size of its set and the smallest id it reaches over links, its own included.
     Shorter texts have one n-gram of all their words. NULL texts and texts without words
-    have none and link with nothing. Rows that repeat an id count as one document if their
-    texts are equal. An empty table gives an empty result.
+    have none and link with nothing. Rows that repeat both id and text count once. An
+    empty table gives an empty result.
     """
     space = Workspace(spark, "ngram_join")
-    docs = docs.select("doc_id", "text")
+    docs = without_repeats(space, docs.select("doc_id", "text"))
     tasks = 4 * spark.sparkContext.defaultParallelism  # bounds how many sets of counters are added up
     summary = space.save(docs.coalesce(tasks).mapInArrow(
         _summarise(n), "doc_id long, n_shingles long, d1 long, d2 long, part int, counts binary"), "summary")
@@ -253,7 +253,11 @@ def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that stay when one of each near-duplicate group does, the one with the smallest id."""
+    """The documents that stay when one of each near-duplicate group does, the one with the smallest id.
+
+    Rows delivered twice stay once.
+    """
+    docs = without_repeats(Workspace(spark, "near_copies"), docs)
     groups = similar_documents(spark, docs, n, percent)
     kept = groups.filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -92,7 +92,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, least_words: int = L
     document are one row, named after the document that keeps the longest of them. Text is
     removed only as part of a run of ``least_words`` that occurs earlier, and each word of it
     stays in one place. A passage's edges are chunk boundaries, up to about a dozen words
-    inside the repeated text. NULL and empty texts have no passages. If all texts differ,
+    inside the repeated text. Of passages with 40 words, more than nine in ten are found, and nearly
+    all from 50 words on. Shorter ones are often missed, as no window may fit between their chunks. NULL and empty texts have no passages. If all texts differ,
     the result is empty.
     """
     windows = Workspace(spark, "repeats").save(docs.select("doc_id", "text").mapInArrow(

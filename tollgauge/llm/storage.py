@@ -36,5 +36,15 @@ class Workspace:
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def without_repeats(space: Workspace, docs: DataFrame) -> DataFrame:
+    """The documents with rows delivered twice (equal ``doc_id`` and ``text``) left once.
+
+    Only documents whose id repeats are compared; where none does, no text moves.
+    """
+    repeated = space.save(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
