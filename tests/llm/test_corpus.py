@@ -52,6 +52,16 @@ def test_language_from_text_declaration_and_host(spark, odd_docs, no_docs):
     assert languages.keep_identified(spark, no_docs).count() == 0
 
 
+def test_regional_tags_are_one_language(spark):
+    rng = random.Random(5)
+    vocabulary = {"en": ["the", "where", "thing", "with"], "fr": ["être", "voilà", "quoi", "leur"]}
+    rows = [(i, " ".join(rng.choices(vocabulary[tag], k=30)), tag + rng.choice(["", "-US", "_gb", "-AU"]), None)
+            for i, tag in enumerate(["en", "fr"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = languages.identify(spark, docs).collect()
+    assert {(r.doc_id, r.language, r.kept) for r in got} == {(i, tag[:2], True) for i, _, tag, _ in rows}
+
+
 def test_rare_languages_are_learnt_in_large_tables(spark):
     rng = random.Random(3)
     rare = [(i, " ".join(rng.choices(["egun", "etxea", "zuhaitz", "kaixo"], k=400)), "eu", None) for i in range(8)]
@@ -81,7 +91,8 @@ def test_mix_reaches_its_targets(spark, odd_docs, odd_rows, no_docs):
     draws, shares = mixing.mix(spark, odd_docs, shards=5)
     assert [s.source for s in shares] == ["a.org", "b.fr", None]
     assert sum(s.target for s in shares) == pytest.approx(sum(s.words for s in shares))
-    sizes = {i: len(WORD.findall(text or "")) for i, text, *_ in odd_rows}
+    texts = {i: text for i, text, *_ in odd_rows}
+    sizes = {i: len(WORD.findall(text or "")) for i, text in texts.items()}
     taken, per_share = Counter(), Counter()
     for r in draws.select("doc.doc_id", "share", "words", "shard").collect():
         taken[r.doc_id] += r.words
@@ -91,10 +102,21 @@ def test_mix_reaches_its_targets(spark, odd_docs, odd_rows, no_docs):
     assert all(abs(per_share[i] - s.target) <= 1 for i, s in enumerate(shares))
     mixed = mixing.mixed_documents(spark, odd_docs)
     assert mixed.columns == odd_docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(taken.values())
+    # Whole texts only, so each source is off by half of one document at most.
+    drawn, sources = Counter(), {i: source for i, _, _, source, *_ in odd_rows}
+    for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
+        drawn[r.source] += sizes[r.doc_id]
+    assert all(abs(drawn[s.source] - s.target) <= 1 + max(sizes[i] for i in sizes if sources[i] == s.source) / 2 for s in shares)
     assert mixing.mixed_documents(spark, no_docs).count() == 0
 
 
+def test_only_dealt_blocks_are_drawn(spark, odd_docs, monkeypatch):
+    deal = mixing.split_quotas
+    monkeypatch.setattr(mixing, "split_quotas", lambda *args: deal(*args) * 0)
+    assert mixing.mix(spark, odd_docs, shards=5)[0].count() == 0
+
+
 def test_targets_share_what_small_sources_cannot_give():
     shares = [mixing.Share("a", 1000, 9), mixing.Share("b", 10, 9), mixing.Share("c", 0, 1)]
     mixing.set_targets(shares, [1, 2, 3])

@@ -105,13 +105,15 @@ def identify(spark: SparkSession, docs: DataFrame, declared: str = "lang", addre
     An address may be a URL, a host or any name of a publisher; its suffix is the last label
     after a dot. Returns ``doc_id, language, confidence, kept``. ``kept`` is false for texts
     without letters (NULL and empty ones too) and where no language has half of the
-    probability. Missing declarations and addresses are no evidence. A language is
+    probability. Missing declarations and addresses are no evidence. Of a declared tag such as
+    ``en-GB``, only the language counts. A language is
     learnt from ``LEAST_CHARS`` of text that declares it, however large the table. If none has
     that much, nothing can be learnt: ``language`` is NULL and nothing is kept.
     """
     space = Workspace(spark, "languages")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(address), F.lit("")), r"^(?:[A-Za-z]+://)?([^/:?#]*)", 1))
-    named = docs.select("doc_id", "text", F.lower(F.trim(F.col(declared))).alias("declared"), host.alias("host"),
+    tag = F.regexp_replace(F.lower(F.trim(F.col(declared))), "[-_].*", "")  # regional forms are one language
+    named = docs.select("doc_id", "text", tag.alias("declared"), host.alias("host"),
                         F.regexp_extract(host, r"\.([a-z]{2,})$", 1).alias("suffix"))
     tags = named.filter("declared != ''").groupBy("declared").agg(F.sum(F.length("text")).alias("chars"))
     languages = sorted(r.declared for r in tags.filter(F.col("chars") >= LEAST_CHARS).collect())

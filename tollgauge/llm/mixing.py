@@ -26,7 +26,7 @@ KEY_BITS = 63
 CELL_BITS = 16
 BLOCK_DOCUMENTS = 16
 SHARD_WORDS = 5_000_000
-MOST_SHARDS = 1 << 16  # the plan holds one number per source and shard
+MOST_QUOTAS = 1 << 20  # the driver holds one number per source and shard
 MOST_PASSES = 3
 
 
@@ -111,8 +111,8 @@ def mix(
     NULL last. No source gives more than three times its words.
 
     Returns the draws and the shares. A draw has ``doc`` (the document's columns),
-    ``share``, ``words`` (how many of its words this draw takes, from its start), ``shard``
-    and ``position``, its random place there. NULL texts have no words and are never drawn,
+    ``share``, ``size`` (its words), ``words`` (how many of them this draw takes, from its start),
+    ``shard`` and ``position``, its random place there. NULL texts have no words and are never drawn,
     nor are texts of white space. An empty table gives no draws. The same rows and seed give
     the same draws.
     """
@@ -131,7 +131,7 @@ def mix(
     blocks = np.array([
         (s.passes << s.block_bits) + ((s.cut_key >> (KEY_BITS - s.block_bits)) + 1 if s.rest else 0) for s in shares
     ], dtype=np.int64)
-    shards = shards or min(MOST_SHARDS, 1 + sum(s.words for s in shares) // SHARD_WORDS)
+    shards = shards or min(max(1, MOST_QUOTAS // max(1, len(shares))), 1 + sum(s.words for s in shares) // SHARD_WORDS)
     ends = np.cumsum(split_quotas(blocks, shards, np.random.default_rng(seed)), axis=0) if len(shares) else blocks
     plan = F.broadcast(spark.createDataFrame(
         [(s.source, i, s.passes, s.cut_key, s.cut_words, s.block_bits, ends[:, i].tolist())
@@ -150,37 +150,35 @@ def mix(
         .withColumn("pass", F.explode(F.sequence(F.lit(0), "passes")))
         .withColumn("words", words).filter("words > 0")
         .withColumn("unit", F.col("pass") * count + turned)
-        .select("doc", "share", "words", F.size(F.filter("ends", lambda end: end <= F.col("unit"))).alias("shard"),
-                F.xxhash64(F.lit(seed + 1), "doc_id", "pass").alias("position"))
+        .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("unit"))))
+        .filter(F.col("shard") < shards)  # blocks that the quotas give to no shard are not drawn
+        .select("doc", "share", "size", "words", "shard", F.xxhash64(F.lit(seed + 1), "doc_id", "pass").alias("position"))
     )
     return draws, shares
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the default mix takes of every document, repeats counted."""
+    """How many words the default mix takes of every document, repeats counted, and the shards they go to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
     draws, shares = mix(spark, docs)
-    taken = draws.groupBy("doc.doc_id").agg(F.sum("words").alias("taken"))
+    taken = draws.groupBy("doc.doc_id").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list("shard")).alias("shards"))
     facts = F.broadcast(spark.createDataFrame(
         [(s.source, s.words, s.target) for s in shares], "name string, source_size long, target double"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return (
         docs.select("doc_id", "source", size.alias("size"))
         .join(facts, F.col("source").eqNullSafe(F.col("name"))).join(taken, "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
     )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents of the default mix, in shards and shuffled within them.
 
-    A document drawn several times appears as often. One document of each source may be cut
-    after the words that complete the source's target.
+    A document drawn several times appears as often. Texts stay whole: the one document of each source
+    of which the target needs a part comes in if that is half of it or more.
     """
     draws, _ = mix(spark, docs)
-    dealt = draws.repartition("shard").sortWithinPartitions("shard", "position")
-    whole = F.regexp_count("doc.text", F.lit(WORD)) <= F.col("words")
-    # Each part is a word with the white space before it.
-    parts = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(whole, F.col("doc.text")).otherwise(F.array_join(F.slice(parts, F.lit(1), F.col("words").cast("int")), ""))
-    return dealt.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    dealt = draws.filter(2 * F.col("words") >= F.col("size")).repartition("shard").sortWithinPartitions("shard", "position")
+    return dealt.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
