@@ -204,7 +204,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     empty table gives an empty result.
     """
     space = Workspace(spark, "ngram_join")
-    docs = without_repeats(space, docs.select("doc_id", "text"))
+    return _group(space, without_repeats(space, docs.select("doc_id", "text")), n, percent)
+
+
+def _group(space: Workspace, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``similar_documents`` of rows that don't repeat."""
+    spark, docs = space.spark, docs.select("doc_id", "text")
     tasks = 4 * spark.sparkContext.defaultParallelism  # bounds how many sets of counters are added up
     summary = space.save(docs.coalesce(tasks).mapInArrow(
         _summarise(n), "doc_id long, n_shingles long, d1 long, d2 long, part int, counts binary"), "summary")
@@ -257,7 +262,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
 
     Rows delivered twice stay once.
     """
-    docs = without_repeats(Workspace(spark, "near_copies"), docs)
-    groups = similar_documents(spark, docs, n, percent)
+    space = Workspace(spark, "near_copies")
+    docs = without_repeats(space, docs)
+    groups = _group(space, docs, n, percent)
     kept = groups.filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
