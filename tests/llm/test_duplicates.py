@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -56,7 +56,7 @@ def test_copies_leave_with_their_columns(spark, odd_docs, no_docs):
 
 
 def brute_similar(rows, n, percent):
-    sets, groups = {}, Groups()
+    sets, groups, links = {}, Groups(), Counter()
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(FOLD))
         runs = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)] or ([tuple(words)] if words else [])
@@ -66,7 +66,8 @@ def brute_similar(rows, n, percent):
             both = len(sets[a] & sets[b])
             if a < b and both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 groups.link(a, b)
-    return {i: (len(sets[i]), groups.root(i)) for i in sets}
+                links.update((a, b))
+    return {i: (len(sets[i]), groups.root(i), links[i]) for i in sets}
 
 
 def test_similar_documents(spark, odd_docs, odd_rows, no_docs, monkeypatch):
@@ -74,10 +75,36 @@ def test_similar_documents(spark, odd_docs, odd_rows, no_docs, monkeypatch):
         monkeypatch.setattr(ngram_join, "COMMON", common)
         monkeypatch.setattr(ngram_join, "BLOCK", block)
         got = ngram_join.similar_documents(spark, odd_docs, n, percent).collect()
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_similar(odd_rows, n, percent)
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == brute_similar(odd_rows, n, percent)
     assert ngram_join.similar_documents(spark, no_docs).count() == 0
 
 
+def test_few_counters_leave_families_small(spark, monkeypatch):
+    rng = random.Random(21)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(9)) for i in range(60)]
+    rows = []
+    for i in range(400):  # unrelated but for some common phrases
+        own = [" ".join(f"d{i}w{rng.randrange(10**6)}" for _ in range(6)) for _ in range(12)]
+        rows.append((i, " ".join(x for pair in zip(own, rng.sample(phrases, 12)) for x in pair)))
+    rows += [(1000 + i, f"{text} more") for i, text in rows[:50]]
+    families = []
+    find = ngram_join._families
+
+    def watched(space, shared, name):
+        family = find(space, shared, name)
+        families.append(max((r["count"] for r in family.groupBy("component").count().collect()), default=0))
+        return family
+
+    monkeypatch.setattr(ngram_join, "_families", watched)
+    monkeypatch.setattr(ngram_join, "COUNTER_BITS", 6)
+    monkeypatch.setattr(ngram_join, "COMMON", 8)
+    monkeypatch.setattr(ngram_join, "BLOCK", 64)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_join.similar_documents(spark, docs).collect()}
+    assert got == brute_similar(rows, 5, 80)
+    assert families[0] > 300 and families[-1] < 30
+
+
 def test_components_of_chains_hubs_and_loops(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(50, 90)] + [(3, i) for i in range(200, 400)] + [(7, 7)]
