@@ -61,3 +61,14 @@ def test_broadcast_only_within_the_checked_bound(spark, capsys):
         assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_grown_table_is_counted_again(spark, tmp_path):
+    from tollgauge.runtime import bounded_broadcast
+
+    path = str(tmp_path / "dimension")
+    hinted = lambda: "broadcast" in bounded_broadcast(spark.read.parquet(path), 50)._jdf.queryExecution().logical().toString()
+    spark.range(40).write.parquet(path)
+    assert hinted()
+    spark.range(40).write.mode("append").parquet(path)
+    assert not hinted()

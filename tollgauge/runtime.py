@@ -56,7 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(configured or f"{shared_root(spark)}/tollgauge/_checkpoints")
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple[int, int, int, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -64,9 +64,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
     Above ``max_rows`` the frame is returned unhinted so that the planner falls back
     to a shuffled join instead of shipping an unbounded table to every executor.
-    The check runs once per distinct plan (``semanticHash``) and session.
+    The check runs once per session, plan (``semanticHash``), set of input files and
+    bound, so a table that gained files is counted again.
     """
-    key = (id(df.sparkSession), df.semanticHash())
+    key = (id(df.sparkSession), df.semanticHash(), hash(frozenset(df.inputFiles())), max_rows)
     small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
