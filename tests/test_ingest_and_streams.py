@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
+from tollgauge.operators import quality as quality_ops
 from tollgauge.plans import ghosts, ingest, quality
 from tollgauge.streaming import jobs
 
@@ -38,6 +39,19 @@ def test_trip_quality_report(spark, request, which):
     assert_same(quality.trip_quality_report(spark, d), duck(d, quality.TRIP_QUALITY_REPORT_SQL))
 
 
+def test_copies_are_counted_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality_ops, "ROWS_PER_TASK", 100)
+    # 3000 rows in one split: each value three times, 0.0 also as -0.0, and NaN and NULL.
+    value = "CASE WHEN id % 1000 = 0 THEN IF(id = 0, -0.0D, 0.0D) WHEN id % 1000 = 1 THEN double('NaN') WHEN id % 1000 > 2 THEN id % 1000 END"
+    copies = quality_ops.count_copies(spark.range(0, 3000, 1, 1).selectExpr(f"{value} AS a", "id % 10 AS b"))
+    tasks = copies.groupBy(F.spark_partition_id()).agg(F.sum("_copies").alias("n")).collect()
+    assert sum(t.n for t in tasks) == 3000 and max(t.n for t in tasks) < 300
+    assert copies.filter("_copies = 3").count() == copies.count() == 1000
+    # Rows are compared only after they were dealt out, and shuffled once.
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
+
+
 def test_daily_compliance_stream(spark, sf001):
     assert_same(jobs.daily_compliance_stream(spark, sf001), duck(sf001, jobs.DAILY_COMPLIANCE_STREAM_SQL))
 

@@ -14,6 +14,9 @@ from tollgauge.sources.trips import TIME_PREFIX
 # Borough values that do not identify a real zone.
 NON_ZONE_BOROUGHS = ("Unknown", "N/A")
 
+# Rows that one task compares with each other: some 150 MB of memory.
+ROWS_PER_TASK = 250_000
+
 
 def known_zone_ids(raw_lookup: DataFrame) -> DataFrame:
     """Ids whose lookup row names a borough other than Unknown or N/A."""
@@ -24,12 +27,22 @@ def known_zone_ids(raw_lookup: DataFrame) -> DataFrame:
     )
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its copies as ``_copies``.
+
+    Rows are dealt out by all their columns before they are compared, to as many tasks as
+    their number asks for. A task's memory thus depends neither on the size of the input nor
+    on how the files are split; comparing rows where they are read would hold a whole split.
+    """
+    tasks = -(-rows.count() // ROWS_PER_TASK) or 1
+    return rows.repartition(tasks, *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def quality_counts(raw: DataFrame, fleet: str, known_ids: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per file month of one fleet's raw rows: the validation counts.
 
-    Repeated rows are found by grouping on every raw column; partial aggregation
-    collapses copies inside each task before the shuffle, and the per-month
-    totals are then a second, tiny aggregation.
+    Repeated rows are found by grouping on every raw column; the per-month totals are
+    then a second, tiny aggregation.
     """
     prefix = TIME_PREFIX.get(fleet, "lpep")
     pu, do = F.col(f"{prefix}_pickup_datetime"), F.col(f"{prefix}_dropoff_datetime")
@@ -43,9 +56,8 @@ def quality_counts(raw: DataFrame, fleet: str, known_ids: DataFrame, cfg: AuditC
         "n_negative_fare": F.col("fare_amount") < 0,
         "n_missing_surcharge": F.col("congestion_surcharge").isNull(),
     }
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     flagged = (
-        distinct_rows.join(kp, F.col("PULocationID") == F.col("_kp"), "left")
+        count_copies(raw).join(kp, F.col("PULocationID") == F.col("_kp"), "left")
         .join(kd, F.col("DOLocationID") == F.col("_kd"), "left")
     )
     unknown = ~(F.coalesce(F.col("_pu_known"), F.lit(False)) & F.coalesce(F.col("_do_known"), F.lit(False)))
