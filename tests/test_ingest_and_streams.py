@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from tollgauge.operators import quality as quality_ops
 from tollgauge.plans import ghosts, ingest, quality
+from tollgauge.sources import sinks
 from tollgauge.streaming import jobs
 
 
@@ -52,6 +53,21 @@ def test_copies_are_counted_by_tasks_of_bounded_size(spark, monkeypatch):
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
 
 
+def test_large_months_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    # One split holds one large month and a small one.
+    monkeypatch.setattr(sinks, "ROWS_PER_BLOCK", 1000)
+    trips = spark.range(0, 20_000, 1, 1).selectExpr("id", "IF(id < 19000, '2025-01', '2025-02') AS source_month")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.rebalance(trips, ["source_month"]).write.partitionBy("source_month").parquet(f"{tmp_path}/trips")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(f"{tmp_path}/trips")
+    assert written.columns == trips.columns and written.distinct().count() == written.count() == 20_000
+    largest = written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 10_000
+
+
 def test_daily_compliance_stream(spark, sf001):
     assert_same(jobs.daily_compliance_stream(spark, sf001), duck(sf001, jobs.DAILY_COMPLIANCE_STREAM_SQL))
 

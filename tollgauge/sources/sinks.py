@@ -8,6 +8,10 @@ written with, which both proves the write and cuts the lineage of the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one task that a rebalanced write moves together at most.
+ROWS_PER_BLOCK = 250_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> DataFrame:
@@ -41,3 +45,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rebalance(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle rows by ``keys`` for a write partitioned by them: few files, and no task with much more than others.
+
+    Spark divides a large key among tasks, but never the rows that it got from one task. Those
+    are therefore dealt out in blocks, as a large file may hold a single key.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    block = F.floor(row_in_task / F.lit(ROWS_PER_BLOCK))
+    return df.withColumn("_block", block).hint("rebalance", *keys, "_block").drop("_block")
