@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tollgauge.config import AuditConfig, DEFAULT_CONFIG
 from tollgauge.operators import ghosts
 from tollgauge.runtime import run_folder
+from tollgauge.sources import sinks
 from tollgauge.sources.trips import read_all_trips, read_trips
 
 PARTITIONS = ["trip_set", "taxi_type", "source_month"]
@@ -38,7 +39,7 @@ def write_trip_sets(flagged: DataFrame, out_dir: str, rebalance: bool = True) ->
     """
     out = with_trip_set(flagged)
     if rebalance:
-        out = out.hint("rebalance", *PARTITIONS)
+        out = sinks.rebalance(out, PARTITIONS)
     out.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(out_dir)
 
 

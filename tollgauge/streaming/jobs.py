@@ -86,7 +86,7 @@ def ingest_batch(
         months = bounded_broadcast(done.select(*FLEET_MONTH).distinct(), cfg.max_broadcast_rows)
         new = batch.join(months, FLEET_MONTH, "left_anti")
         if report_late:
-            late = late_files.row_counts(batch.join(months, FLEET_MONTH, "left_semi"))
+            late = batch.join(months, FLEET_MONTH, "left_semi")
             late_files.write_differences(late, _read_written(batch.sparkSession, f"{out_dir}/trips"), out_dir, batch_id)
     write_trip_sets(ghosts.with_ghost_flags(new, cfg), f"{out_dir}/trips/batch_id={batch_id}", rebalance)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.columns import nan_to_null
+from tollgauge.operators.quality import ROWS_PER_TASK
 
 ORIGIN = ("source_file", "row_digest")
 LATE_FILE = "source_file string, taxi_type string, source_month string, n_rows bigint, n_new bigint, n_gone bigint"
@@ -29,24 +30,29 @@ def with_origin(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"source_file": F.col("_metadata.file_path"), "row_digest": row_digest(raw)})
 
 
-def row_counts(trips: DataFrame) -> DataFrame:
-    """How often each row occurs in each file."""
-    return trips.groupBy("source_file", "taxi_type", "source_month", "row_digest").agg(F.count("*").alias("n"))
-
-
 def write_differences(late: DataFrame, ingested: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one row per late file of a micro-batch; a replay of the batch replaces them.
 
-    Equal rows are matched one to one.
+    Equal rows are matched one to one. Digests are dealt out before they are counted, to as many
+    tasks as the number of rows asks for.
     """
-    months = ["taxi_type", "source_month"]
-    wanted = late.select(*months).distinct()
+    spark, months = ingested.sparkSession, ["taxi_type", "source_month"]
+    row = [*months, "row_digest"]
+
+    def month_sizes(trips: DataFrame) -> tuple[int, DataFrame]:
+        sizes = trips.groupBy(*months).agg(F.count("*").alias("n")).collect()
+        return sum(size.n for size in sizes), spark.createDataFrame(sizes, "taxi_type string, source_month string, n_before bigint")
+
+    n_late, wanted = month_sizes(late)
     # Partitions of other months are not read.
-    rows = ingested.join(F.broadcast(wanted), months, "left_semi").groupBy(*months, "row_digest").agg(F.count("*").alias("n_ingested"))
-    totals = rows.groupBy(*months).agg(F.sum("n_ingested").alias("n_before"))
-    files = late.join(rows, [*months, "row_digest"], "left").groupBy("source_file", *months).agg(
+    ingested = ingested.join(F.broadcast(wanted), months, "left_semi")
+    n_ingested, totals = month_sizes(ingested)
+    tasks = -(-max(n_late, n_ingested) // ROWS_PER_TASK) or 1
+    before = ingested.select(*row).repartition(tasks, *row).groupBy(*row).agg(F.count("*").alias("n_ingested"))
+    counts = late.select("source_file", *row).repartition(tasks, *row).groupBy("source_file", *row).agg(F.count("*").alias("n"))
+    files = counts.join(before, row, "left").groupBy("source_file", *months).agg(
         F.sum("n").alias("n_rows"), F.sum(F.least("n", F.coalesce("n_ingested", F.lit(0)))).alias("n_same"))
-    files.join(totals, months).select(
+    files.join(F.broadcast(totals), months).select(
         "source_file", *months, "n_rows", (F.col("n_rows") - F.col("n_same")).alias("n_new"),
         (F.col("n_before") - F.col("n_same")).alias("n_gone"),
     ).write.mode("overwrite").parquet(f"{out_dir}/late_files/batch_id={batch_id}")
